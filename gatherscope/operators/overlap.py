@@ -27,7 +27,7 @@ def membership_edges(users: DataFrame) -> DataFrame:
     return user_group_sets(users).select("user_id", F.explode("groups").alias("group_id"))
 
 
-def _ordered_pairs(groups: Column) -> Column:
+def ordered_pairs(groups: Column) -> Column:
     """All (a, b) with a before b in a sorted array, as structs."""
     return F.flatten(
         F.transform(
@@ -42,7 +42,7 @@ def _ordered_pairs(groups: Column) -> Column:
 
 def group_pair_counts(users: DataFrame) -> DataFrame:
     """(group_a, group_b, shared_users) for group_a < group_b sharing at least one user."""
-    pairs = user_group_sets(users).select(F.explode(_ordered_pairs(F.col("groups"))).alias("p"))
+    pairs = user_group_sets(users).select(F.explode(ordered_pairs(F.col("groups"))).alias("p"))
     return pairs.groupBy(F.col("p.group_a").alias("group_a"), F.col("p.group_b").alias("group_b")).agg(
         F.count("*").alias("shared_users")
     )

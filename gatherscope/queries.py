@@ -15,9 +15,10 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import checks, marts
+from gatherscope.plans import checks, marts, reports
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import use_utc
+from gatherscope.sources.raw import read_raw_table
 from gatherscope.sources.tables import materialize_table
 
 
@@ -196,3 +197,74 @@ def check_rsvp_user_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_response_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.accepted_values(_staged(spark, source_dir).responses, "response", checks.ACCEPTED_RESPONSES, "n_rows")
+
+
+# Reports ---------------------------------------------------------------------------------------
+
+
+def hometown_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hometown_summary(_staged(spark, source_dir))
+
+
+def duplicate_raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_raw_events(read_raw_table(spark, source_dir, "events_raw"))
+
+
+def response_time_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.response_time_by_group(_staged(spark, source_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weekday_hour_profile(_staged(spark, source_dir))
+
+
+def country_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.country_engagement(_staged(spark, source_dir))
+
+
+def group_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.group_retention_cohorts(_staged(spark, source_dir))
+
+
+def topic_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.topic_cooccurrence(_staged(spark, source_dir))
+
+
+def late_answer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_answer_share(_staged(spark, source_dir))
+
+
+def user_topic_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.user_topic_affinity(_staged(spark, source_dir))
+
+
+def monthly_membership_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_membership_growth(_staged(spark, source_dir))
+
+
+def event_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.event_fill_rate(_staged(spark, source_dir))
+
+
+def venue_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.venue_usage(_staged(spark, source_dir))
+
+
+def city_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.city_activity(_staged(spark, source_dir))
+
+
+def top_groups_per_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return reports.top_groups_per_topic(s, gf.group_member_count(s.groups, s.users))
+
+
+def top_similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return reports.top_similar_groups(_shared_members(gf.group_member_count(s.groups, s.users), s.users))
+
+
+def group_recommendations_by_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    shared = _shared_members(gf.group_member_count(s.groups, s.users), s.users)
+    return reports.group_recommendations_by_overlap(s, shared)
