@@ -15,7 +15,7 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import checks, marts, reports
+from gatherscope.plans import checks, group_graph, marts, reports
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import use_utc
 from gatherscope.sources.raw import read_raw_table
@@ -268,3 +268,26 @@ def group_recommendations_by_overlap(spark: SparkSession, source_dir: str) -> Da
     s = _staged(spark, source_dir)
     shared = _shared_members(gf.group_member_count(s.groups, s.users), s.users)
     return reports.group_recommendations_by_overlap(s, shared)
+
+
+# Group graph ------------------------------------------------------------------------------------
+
+
+def group_overlap_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_graph.group_overlap_components(_staged(spark, source_dir))
+
+
+def group_overlap_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_graph.group_overlap_pagerank(_staged(spark, source_dir))
+
+
+def group_overlap_core_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_graph.group_overlap_core_number(_staged(spark, source_dir))
+
+
+def group_two_hop_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_graph.group_two_hop_reach(_staged(spark, source_dir))
+
+
+def user_group_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_graph.user_group_communities(_staged(spark, source_dir))
