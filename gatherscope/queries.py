@@ -15,7 +15,7 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import checks, group_graph, marts, reports
+from gatherscope.plans import approximate, checks, group_graph, marts, reports
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import use_utc
 from gatherscope.sources.raw import read_raw_table
@@ -291,3 +291,26 @@ def group_two_hop_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_group_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_graph.user_group_communities(_staged(spark, source_dir))
+
+
+# Approximate answers and samples ----------------------------------------------------------------
+
+
+def approx_topic_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_topic_reach(_staged(spark, source_dir))
+
+
+def approx_distinct_answerers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_answerers(_staged(spark, source_dir))
+
+
+def approx_response_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_response_time_quantiles(_staged(spark, source_dir))
+
+
+def approx_group_jaccard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_group_jaccard(_staged(spark, source_dir))
+
+
+def sample_answers_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.sample_answers_per_group(_staged(spark, source_dir))
