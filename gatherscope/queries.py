@@ -17,7 +17,8 @@ from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
 from gatherscope.plans import approximate, checks, group_graph, marts, reports
 from gatherscope.plans.staging import Staged, load_staged
-from gatherscope.session import use_utc
+from gatherscope.session import scratch_path, use_utc
+from gatherscope.streaming import jobs as streams
 from gatherscope.sources.raw import read_raw_table
 from gatherscope.sources.tables import materialize_table
 
@@ -314,3 +315,34 @@ def approx_group_jaccard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_answers_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.sample_answers_per_group(_staged(spark, source_dir))
+
+
+# Streams: each run reads the export as a stream into fresh output and checkpoint folders ----------
+
+
+def _stream_run(spark: SparkSession, source_dir: str, table: str, name: str, run) -> DataFrame:
+    use_utc(spark)
+    root = scratch_path(spark, name)
+    return run(spark, f"{source_dir.rstrip('/')}/{table}.parquet", f"{root}/output", f"{root}/checkpoint")
+
+
+def stream_member_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(spark, source_dir, "users_raw", "stream_member_history", streams.run_member_history)
+
+
+def stream_group_answer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(spark, source_dir, "events_raw", "stream_group_answer_totals", streams.run_group_answer_totals)
+
+
+def stream_hourly_answer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(spark, source_dir, "events_raw", "stream_hourly_answer_counts", streams.run_hourly_answer_counts)
+
+
+def stream_group_membership_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, source_dir, "users_raw", "stream_group_membership_totals", streams.run_group_membership_totals
+    )
+
+
+def stream_full_event_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(spark, source_dir, "events_raw", "stream_full_event_alerts", streams.run_full_event_alerts)
