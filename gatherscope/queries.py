@@ -15,7 +15,7 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import approximate, checks, group_graph, marts, reports
+from gatherscope.plans import approximate, checks, group_graph, learning, marts, pipeline, reports
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import scratch_path, use_utc
 from gatherscope.streaming import jobs as streams
@@ -346,3 +346,41 @@ def stream_group_membership_totals(spark: SparkSession, source_dir: str) -> Data
 
 def stream_full_event_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stream_run(spark, source_dir, "events_raw", "stream_full_event_alerts", streams.run_full_event_alerts)
+
+
+# Models -----------------------------------------------------------------------------------------
+
+
+def rsvp_positive_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.rsvp_positive_classifier(_staged(spark, source_dir))
+
+
+def event_turnout_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.event_turnout_regression(_staged(spark, source_dir))
+
+
+def group_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return learning.group_segments_kmeans(marts.build_mart_groups(s, marts.build_mart_events(s)))
+
+
+def group_recommendation_factorization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.group_recommendation_factorization(_staged(spark, source_dir))
+
+
+# Whole-project jobs ------------------------------------------------------------------------------
+
+
+def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pipeline.ingest_raw_sources(spark, source_dir)
+
+
+def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pipeline.build_all_marts(spark, source_dir)
+
+
+def refresh_group_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pipeline.refresh_group_similarity(spark, source_dir)
