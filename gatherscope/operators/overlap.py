@@ -9,7 +9,7 @@ squared number of groups; capping it would change the answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,25 +27,19 @@ def membership_edges(users: DataFrame) -> DataFrame:
     return user_group_sets(users).select("user_id", F.explode("groups").alias("group_id"))
 
 
-def ordered_pairs(groups: Column) -> Column:
-    """All (a, b) with a before b in a sorted array, as structs."""
-    return F.flatten(
-        F.transform(
-            groups,
-            lambda a, i: F.transform(
-                F.slice(groups, i + 2, F.greatest(F.size(groups) - i - 1, F.lit(1))),
-                lambda b: F.struct(a.alias("group_a"), b.alias("group_b")),
-            ),
-        )
-    )
+def pairs_within(df: DataFrame, array_col: str, first: str, second: str) -> DataFrame:
+    """(first, second) for every two elements first < second of each row's array of distinct values.
+
+    Two plain generators and a filter, which stay inside generated code.
+    """
+    outer = df.select(array_col, F.explode(array_col).alias(first))
+    return outer.select(first, F.explode(array_col).alias(second)).where(F.col(first) < F.col(second))
 
 
 def group_pair_counts(users: DataFrame) -> DataFrame:
     """(group_a, group_b, shared_users) for group_a < group_b sharing at least one user."""
-    pairs = user_group_sets(users).select(F.explode(ordered_pairs(F.col("groups"))).alias("p"))
-    return pairs.groupBy(F.col("p.group_a").alias("group_a"), F.col("p.group_b").alias("group_b")).agg(
-        F.count("*").alias("shared_users")
-    )
+    pairs = pairs_within(user_group_sets(users), "groups", "group_a", "group_b")
+    return pairs.groupBy("group_a", "group_b").agg(F.count("*").alias("shared_users"))
 
 
 def directed_pair_counts(users: DataFrame) -> DataFrame:

@@ -205,6 +205,7 @@ def build_mart_group_similarity(s: Staged) -> DataFrame:
 
 
 def order_group_similarity(df: DataFrame) -> DataFrame:
+    """Readers' order: a stored Parquet table keeps no row order, so the sort is applied on read."""
     return df.orderBy(F.col("group_id").asc_nulls_first(), F.col("shared_users").desc(), F.col("other_group"))
 
 
@@ -246,6 +247,7 @@ def build_member_history(memberships: DataFrame) -> DataFrame:
 
 
 def order_member_history(df: DataFrame) -> DataFrame:
+    """Readers' order, applied on read like ``order_group_similarity``."""
     return df.orderBy(
         F.col("group_id").asc_nulls_first(), F.col("joined_at").asc_nulls_first(), F.col("member_count")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatherscope.functions import month_start, weekday_name, whole_hours_between
 from gatherscope.operators.engagement import event_answers
 from gatherscope.operators.event_features import POSITIVE_RESPONSES
-from gatherscope.operators.overlap import membership_edges, ordered_pairs
+from gatherscope.operators.overlap import membership_edges, pairs_within
 from gatherscope.plans.staging import Staged
 
 # Days after a first join within which a positive answer counts as retained.
@@ -151,10 +151,8 @@ def _group_topic_sets(groups: DataFrame) -> DataFrame:
 
 
 def topic_cooccurrence(s: Staged) -> DataFrame:
-    pairs = _group_topic_sets(s.groups).select(F.explode(ordered_pairs(F.col("topics"))).alias("p"))
-    return pairs.groupBy(F.col("p.group_a").alias("topic_a"), F.col("p.group_b").alias("topic_b")).agg(
-        F.count("*").cast("long").alias("group_count")
-    )
+    pairs = pairs_within(_group_topic_sets(s.groups), "topics", "topic_a", "topic_b")
+    return pairs.groupBy("topic_a", "topic_b").agg(F.count("*").cast("long").alias("group_count"))
 
 
 def late_answer_share(s: Staged) -> DataFrame:

@@ -152,7 +152,7 @@ def mart_group_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_group_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = marts.order_group_similarity(marts.build_mart_group_similarity(_staged(spark, source_dir)))
+    built = marts.build_mart_group_similarity(_staged(spark, source_dir))
     return marts.order_group_similarity(materialize_table(built, "mart_group_similarity"))
 
 
@@ -161,7 +161,7 @@ def mart_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def member_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = marts.order_member_history(marts.build_member_history(_staged(spark, source_dir).memberships))
+    built = marts.build_member_history(_staged(spark, source_dir).memberships)
     return marts.order_member_history(materialize_table(built, "member_history"))
 
 
