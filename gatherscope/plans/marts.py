@@ -204,6 +204,11 @@ def build_mart_group_similarity(s: Staged) -> DataFrame:
     )
 
 
+def cluster_group_similarity(df: DataFrame) -> DataFrame:
+    """Sort each task's rows by group before storing, so a group's repeated names and topic arrays compress."""
+    return df.sortWithinPartitions("group_id", F.col("shared_users").desc())
+
+
 def order_group_similarity(df: DataFrame) -> DataFrame:
     """Readers' order: a stored Parquet table keeps no row order, so the sort is applied on read."""
     return df.orderBy(F.col("group_id").asc_nulls_first(), F.col("shared_users").desc(), F.col("other_group"))

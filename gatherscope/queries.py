@@ -152,7 +152,7 @@ def mart_group_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_group_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = marts.build_mart_group_similarity(_staged(spark, source_dir))
+    built = marts.cluster_group_similarity(marts.build_mart_group_similarity(_staged(spark, source_dir)))
     return marts.order_group_similarity(materialize_table(built, "mart_group_similarity"))
 
 

@@ -40,3 +40,12 @@ def test_refresh_leaves_other_marts_alone(spark, sf_small):
     report = {r.table_name for r in queries.refresh_group_similarity(spark, sf_small).collect()}
     assert "mart_group_similarity" in report and "mart_topics" not in report
     assert spark.table("mart_topics").inputFiles() == before
+
+
+def test_staging_views_answer_sql(spark, sf_small):
+    from gatherscope.plans.pipeline import publish_staging
+
+    names = publish_staging(spark, sf_small)
+    assert "stg_venues" in names
+    n = spark.sql("SELECT count(*) AS n FROM stg_venues WHERE venue_id IS NULL").first().n
+    assert n == queries.check_not_null_venue_id(spark, sf_small).count()
