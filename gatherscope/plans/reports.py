@@ -18,6 +18,8 @@ from gatherscope.plans.staging import Staged
 
 # Days after a first join within which a positive answer counts as retained.
 RETENTION_DAYS = 90
+# Days without a positive answer, before the group's latest event, after which a member counts as lapsed.
+LAPSE_DAYS = 180
 
 
 def _answers_where(pred) -> Column:
@@ -312,3 +314,41 @@ def group_recommendations_by_overlap(s: Staged, shared: DataFrame, k: int = 5) -
     ).where(F.col("score") > 0)
     ranked = _top(fresh, "user_id", [F.col("score").desc(), F.col("candidate").asc()], k)
     return ranked.select("user_id", "rank", F.col("candidate").alias("group_id"), "score")
+
+
+def group_churn_signals(s: Staged, days: int = LAPSE_DAYS) -> DataFrame:
+    """Per known group: members, members who ever answered yes or waitlist, and those of them lapsed.
+
+    A member is lapsed when the latest event they answered positively started
+    more than ``days`` days before the group's latest event start.
+    """
+    known = s.groups.select("group_id").where(F.col("group_id").isNotNull())
+    members = membership_edges(s.users).join(known, "group_id", "left_semi")
+    latest_event = s.events.where(F.col("group_id").isNotNull()).groupBy("group_id").agg(
+        F.max("start_time").alias("last_event_start")
+    )
+    last_positive = (
+        event_answers(s.events)
+        .where(F.col("response").isin(*POSITIVE_RESPONSES) & F.col("start_time").isNotNull())
+        .groupBy("group_id", "user_id")
+        .agg(F.max("start_time").alias("last_positive"))
+    )
+    per_member = members.join(last_positive, ["group_id", "user_id"], "left").join(latest_event, "group_id", "left")
+    cutoff = F.col("last_event_start") - F.make_interval(days=F.lit(days))
+    per_group = per_member.groupBy("group_id").agg(
+        F.count("*").cast("long").alias("members"),
+        F.count("last_positive").cast("long").alias("engaged_members"),
+        F.count_if(F.col("last_positive") < cutoff).cast("long").alias("lapsed_members"),
+        F.max("last_event_start").alias("last_event_start"),
+    )
+    out = known.join(per_group, "group_id", "left")
+    return out.select(
+        "group_id",
+        _zero("members"),
+        _zero("engaged_members"),
+        _zero("lapsed_members"),
+        "last_event_start",
+        F.try_divide(F.col("lapsed_members").cast("double"), F.col("engaged_members").cast("double")).alias(
+            "lapsed_share"
+        ),
+    )

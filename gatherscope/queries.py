@@ -265,6 +265,10 @@ def top_similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_similar_groups(_shared_members(gf.group_member_count(s.groups, s.users), s.users))
 
 
+def group_churn_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.group_churn_signals(_staged(spark, source_dir))
+
+
 def group_recommendations_by_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _staged(spark, source_dir)
     shared = _shared_members(gf.group_member_count(s.groups, s.users), s.users)
