@@ -1,4 +1,4 @@
--- Staging tables over the raw exports, in DuckDB's dialect; every oracle query reads these names.
+-- Staging tables over the raw exports, in DuckDB's dialect; every statement here reads these names.
 stg_events AS (
     SELECT row_number() OVER () AS event_id, group_id, name,
            regexp_replace(description, '<[^>\n]*>', '', 'g') AS description,
