@@ -78,32 +78,35 @@ def _split_table(df: DataFrame, keys: list[str], first: str, chunk_rows: int, se
     return spark.createDataFrame(rows, schema)
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    weight: str | Column,
-    out_col: str,
+    weights: dict[str, str | Column],
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     seed: int = 17,
 ) -> DataFrame:
-    """Add ``out_col`` = sum of ``weight`` over rows of the same key up to and including this row.
+    """Add one column per entry of ``weights``: its sum over rows of the same key up to and including this row.
 
     ``order`` names columns sorted ascending with NULLs first; it should be a
     total order within a key for the result to be deterministic (append unique
-    tie-breakers).  NULL keys form one key, as in a window.
+    tie-breakers).  NULL keys form one key, as in a window.  All sums share one
+    sort and one split of hot keys.
     """
     keys = list(keys)
     order = list(order)
     first = order[0]
-    weight_col = F.col(weight) if isinstance(weight, str) else weight
-    weighted = df.withColumn("_w", weight_col.cast("long"))
+    outs = list(weights)
+    tmp = {out: f"_w{i}" for i, out in enumerate(outs)}
+    weighted = df.select(
+        "*", *[(F.col(w) if isinstance(w, str) else w).cast("long").alias(tmp[out]) for out, w in weights.items()]
+    )
 
     splits = _split_table(weighted, keys, first, chunk_rows, seed)
     if splits is None:
         window = _partitioned(keys).orderBy(*[_asc(o) for o in order])
-        running = F.sum("_w").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return weighted.select(*df.columns, running.alias(out_col))
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return weighted.select(*df.columns, *[F.sum(tmp[out]).over(frame).alias(out) for out in outs])
 
     renamed = splits.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_splits")
     if keys:
@@ -111,21 +114,25 @@ def running_total(
     else:
         located = weighted.crossJoin(F.broadcast(renamed))
     sub = F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s <= F.col(first))), F.lit(0))
-    chunked = located.select(*df.columns, "_w", sub.alias("_sub"), F.col("_splits").isNotNull().alias("_hot"))
+    chunked = located.select(
+        *df.columns, *tmp.values(), sub.alias("_sub"), F.col("_splits").isNotNull().alias("_hot")
+    )
 
     local_window = (
         Window.partitionBy(*keys, "_sub")
         .orderBy(*[_asc(o) for o in order])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = chunked.withColumn("_local", F.sum("_w").over(local_window))
+    local = chunked.select("*", *[F.sum(tmp[out]).over(local_window).alias(f"_l{tmp[out]}") for out in outs])
 
-    totals = chunked.where(F.col("_hot")).groupBy(*keys, "_sub").agg(F.sum("_w").alias("_tot"))
+    totals = chunked.where(F.col("_hot")).groupBy(*keys, "_sub").agg(
+        *[F.sum(tmp[out]).alias(f"_t{tmp[out]}") for out in outs]
+    )
     earlier = _partitioned(keys).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys],
         F.col("_sub").alias("_c_sub"),
-        F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_carry"),
+        *[F.coalesce(F.sum(f"_t{tmp[out]}").over(earlier), F.lit(0)).alias(f"_c{tmp[out]}") for out in outs],
     )
     cond = local["_sub"] == carry["_c_sub"]
     if keys:
@@ -133,10 +140,23 @@ def running_total(
     joined = local.join(F.broadcast(carry), cond, "left")
     return joined.select(
         *[local[c] for c in df.columns],
-        (local["_local"] + F.coalesce(carry["_carry"], F.lit(0))).alias(out_col),
+        *[(local[f"_l{tmp[out]}"] + F.coalesce(carry[f"_c{tmp[out]}"], F.lit(0))).alias(out) for out in outs],
     )
 
 
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: str | Column,
+    out_col: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    seed: int = 17,
+) -> DataFrame:
+    """Add ``out_col`` = sum of ``weight`` over rows of the same key up to and including this row."""
+    return running_totals(df, keys, order, {out_col: weight}, chunk_rows, seed)
+
+
 def row_number_within(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], out_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:

@@ -50,3 +50,13 @@ def test_event_numbers_are_one_to_n_and_stable(spark, sf_small):
     assert sorted(ids) == list(range(1, len(ids) + 1))
     cols = ["event_id", "group_id", "name", "created"]
     assert Counter(map(tuple, first.select(*cols).collect())) == Counter(map(tuple, again.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("chunk_rows", [10, 1000])
+def test_several_weights_share_one_pass(table, chunk_rows):
+    from gatherscope.operators.running import running_totals
+
+    got = running_totals(table, ["k"], ["t", "id"], {"a": "w", "b": F.lit(1)}, chunk_rows=chunk_rows)
+    window = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = table.withColumn("a", F.sum("w").over(window)).withColumn("b", F.count("*").over(window))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
