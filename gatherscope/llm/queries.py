@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherscope.llm import contamination, credentials, languages, tokens
+from gatherscope.llm import archives, contamination, credentials, languages, mixing, tokens
 from gatherscope.session import scratch_path
 
 
@@ -58,3 +58,17 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(credentials.spans_text(base), 256).alias("base_sha256"),
         credentials.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighing 1, 2 and 3 in turn, takes of every document."""
+    return mixing.mix(_table(spark, source_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.size("pieces").alias("n_pieces")
+    )
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capture history of all pages, written to WARC archives and read back."""
+    return archives.archive_pages(_table(spark, source_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +37,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only, so that the result does not depend on Unicode case rules."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+@contextmanager
+def one_row_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python one at a time, for jobs run inside the block whose rows are whole files."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
