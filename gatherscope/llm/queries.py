@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherscope.llm import archives, contamination, credentials, languages, mixing, tokens
+from gatherscope.llm import archives, contamination, credentials, languages, lines, mixing, quality, tokens
 from gatherscope.session import scratch_path
 
 
@@ -72,3 +72,14 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return archives.archive_pages(_table(spark, source_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
     )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality and toxicity of every document, and whether both are good enough to keep it."""
+    docs = _table(spark, source_dir, "documents")
+    return quality.judge(docs, quality.learn(docs, _table(spark, source_dir, "labels")))
+
+
+def line_templates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents hold, and how many it lost."""
+    return lines.drop_recurring_lines(_table(spark, source_dir, "documents"))
