@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherscope.llm import archives, contamination, credentials, languages, lines, mixing, quality, tokens
+from gatherscope.llm import archives, contamination, credentials, languages, lines, mixing, near, quality, tokens
 from gatherscope.session import scratch_path
 
 
@@ -83,3 +83,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_templates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents hold, and how many it lost."""
     return lines.drop_recurring_lines(_table(spark, source_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near-duplicates that every document belongs to, and which one stands for it."""
+    return near.near_duplicates(_table(spark, source_dir, "documents"))
