@@ -27,31 +27,32 @@ def symmetric(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each node.
 
     ``nodes`` has column ``id``; ``edges`` has undirected ``src``, ``dst``.
-    Min-label propagation, with a pointer-jumping step each round (a node
-    takes its label's label) so long chains converge in far fewer rounds.
+    Min-label propagation until nothing changes, with a pointer-jumping step
+    each round (a node takes its label's label) so long chains converge in far
+    fewer rounds.  The edges are stored once, before the first round.
     """
-    both = symmetric(edges)
+    both = _cut(symmetric(edges).distinct())
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("offer")
         )
         moved = labels.join(offered.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        jumped = moved.join(
-            moved.select(F.col("id").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels.select("id", F.col("label").alias("component"))
+        targets = moved.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
+        jumped = _cut(
+            moved.join(targets, "label", "left").select(
+                "id", "old", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            )
+        )
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
 
 
 def pagerank(
