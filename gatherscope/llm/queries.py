@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherscope.llm import archives, contamination, credentials, languages, lines, mixing, near, quality, tokens
+from gatherscope.llm import archives, contamination, credentials, embeddings, languages, lines, mixing, near, quality, tokens
 from gatherscope.session import scratch_path
 
 
@@ -88,3 +88,8 @@ def line_templates(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to, and which one stands for it."""
     return near.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links of every vector to others of its label and nearly its direction, and the group they form."""
+    return embeddings.link_vectors(_table(spark, source_dir, "embeddings"))
