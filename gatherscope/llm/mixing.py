@@ -21,7 +21,7 @@ from gatherscope.llm.shared import stored, use_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 512
-LEAST_BLOCKS = 4096
+LEAST_BLOCKS = 1024
 MOST_BLOCKS = 500_000_000
 ROWS_PER_BUCKET = 50_000
 
@@ -203,23 +203,23 @@ def mixed_texts(docs: DataFrame, shards: int = 64, seed: int = 11, targets=cycli
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("of"), "text")
     joined = texts.dropDuplicates(["of"]).join(taken, "of")
 
-    def cut(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
+    def cut(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
         parts = []
-        for whole, skip, n in zip(text, first, words, strict=True):
-            starts = [found.start() for found in re.finditer(WORD, whole)]
-            end = len(whole) if skip + n >= len(starts) else starts[skip + n]
-            parts.append(whole[0 if skip == 0 else starts[skip] : end])
+        for text, first, words in zip(texts, firsts, counts, strict=True):
+            starts = [found.start() for found in re.finditer(WORD, text)]
+            borders = [0, *starts[1:], len(text)]
+            parts.append([text[borders[skip] : borders[skip + n]] for skip, n in zip(first, words, strict=True)])
         return pd.Series(parts)
 
-    stretch = F.pandas_udf(cut, "string")
-    pieces = joined.select("of.doc_id", "from_source", "text", F.explode("pieces").alias("piece"))
+    stretches = F.pandas_udf(cut, "array<string>")("text", "pieces.first", "pieces.words")
+    pieces = joined.select("of.doc_id", "from_source", F.explode(F.arrays_zip("pieces", stretches.alias("text"))).alias("piece"))
     return (
         pieces.select(
             "doc_id",
             F.col("from_source").alias("source"),
-            "piece.shard",
-            "piece.order",
-            stretch("text", "piece.first", "piece.words").alias("text"),
+            "piece.pieces.shard",
+            "piece.pieces.order",
+            "piece.text",
         )
         .repartition("shard")
         .sortWithinPartitions("shard", "order", "doc_id")
