@@ -10,6 +10,7 @@ without any task holding more than its range.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -35,7 +36,7 @@ def base32_sha1(text: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
-    """Write one record for every row of ``pages`` (page_id, url, html) to WARC files in ``folder``.
+    """Write one record for every row of ``pages`` (page_id, url, html) to gzipped WARC files in ``folder``.
 
     The payload is ``html`` in UTF-8, empty for null.  Among equal payloads of at least ``min_bytes``,
     rows with the largest page_id become response records, all others revisits.  Page ids count
@@ -43,10 +44,15 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumns({"digest": base32_sha1(F.col("html")), "bytes": F.octet_length("html").cast("long")})
-    holders = keyed.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"))
+    row = F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "digest")
+    keyed = keyed.withColumn("row", row)
+    copies = keyed.where(F.col("bytes") >= min_bytes).select("page_id", "digest", "row")
+    holders = copies.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
+    revisits = copies.join(holders, "digest").where(~F.col("page_id").eqNullSafe(F.col("holder")) & F.col("holder").isNotNull())
     total = keyed.agg(F.sum("bytes")).first()[0] or 0
-    keyed = keyed.join(holders, "digest", "left")
-    revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder")) & (F.col("bytes") >= min_bytes)
+    files = max(1, -(-total // ARCHIVE_BYTES))
+    keyed = keyed.repartition(files, "row").join(revisits.select("row", "holder").distinct(), "row", "left")
+    revisit = F.col("holder").isNotNull()
     date = F.date_format(F.timestamp_seconds(F.lit(1704067200) + F.coalesce("page_id", F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n")
@@ -65,10 +71,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block),
         F.lit("\r\n\r\n"), block, F.lit("\r\n\r"),
     )
-    files = max(1, -(-total // ARCHIVE_BYTES))
-    keyed.select("page_id", record.alias("value")).repartition(files, F.xxhash64("page_id", "value")).select("value").write.option(
-        "lineSep", "\n"
-    ).text(folder)
+    records = keyed.select(record.alias("value"))
+    records.write.options(lineSep="\n", compression="gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -82,7 +86,7 @@ def url_key(url: str) -> str:
 
 
 def read_records(archive: str, content: bytes) -> Iterator[tuple]:
-    """Captures of one archive in file order, with digests and sizes taken from the payloads where they are stored."""
+    """Captures of one unpacked archive in file order, with digests and sizes taken from the payloads where they are stored."""
     at = 0
     while at < len(content):
         head_end = content.index(b"\r\n\r\n", at)
@@ -148,7 +152,7 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"], strict=True):
-                yield frame(sorted(read_records(archive.rsplit("/", 1)[-1], content), key=_order))
+                yield frame(sorted(read_records(archive.rsplit("/", 1)[-1], gzip.decompress(content)), key=_order))
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: dict[str, list[tuple]] = {}
