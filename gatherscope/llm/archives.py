@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from gatherscope.llm.shared import one_row_batches, stored
 from gatherscope.session import scratch_path
 
-ARCHIVE_BYTES = 32_000_000
 CAPTURE = (
     "url_key string, captured string, page_id long, url string, payload_bytes long, payload_digest string, "
     "record_type string, refers_to long, archive string, offset long"
@@ -39,7 +38,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     """Write one record for every row of ``pages`` (page_id, url, html) to gzipped WARC files in ``folder``.
 
     The payload is ``html`` in UTF-8, empty for null.  Among equal payloads of at least ``min_bytes``,
-    rows with the largest page_id become response records, all others revisits.  Page ids count
+    rows with the largest page_id become response records, all others revisits.
+    Pages are shuffled once, evenly by row, and each shuffle partition becomes one archive.  Page ids count
     seconds since 2024 as capture time, and white space in a URL is escaped.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -49,9 +49,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     copies = keyed.where(F.col("bytes") >= min_bytes).select("page_id", "digest", "row")
     holders = copies.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
     revisits = copies.join(holders, "digest").where(~F.col("page_id").eqNullSafe(F.col("holder")) & F.col("holder").isNotNull())
-    total = keyed.agg(F.sum("bytes")).first()[0] or 0
-    files = max(1, -(-total // ARCHIVE_BYTES))
-    keyed = keyed.repartition(files, "row").join(revisits.select("row", "holder").distinct(), "row", "left")
+    keyed = keyed.join(revisits.select("row", "holder").distinct().hint("merge"), "row", "left")
     revisit = F.col("holder").isNotNull()
     date = F.date_format(F.timestamp_seconds(F.lit(1704067200) + F.coalesce("page_id", F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     http = F.concat(

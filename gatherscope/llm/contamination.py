@@ -1,9 +1,10 @@
 """Find benchmark passages in training texts, and remove the texts that hold too much of them.
 
 Benchmark items are cut into windows of consecutive normalised words.  Their
-hashes form a small table that is broadcast to the scan of the training texts,
-which hashes its own windows and looks each up; hits are verified word by word.
-Only hits are ever shuffled.
+hashes form a small table that is broadcast to the scan of the training texts.
+A text that holds a window of 13 words also holds its own 7 words that start at some
+multiple of 7 inside it, so the scan looks up only those, and then the windows around
+each that a benchmark has too.  Hits are verified word by word, and only hits are shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(ascii_lower(text), NO_WORD), ""), F.array().cast("array<string>"))
 
 
-def _window_hashes(words: Column, n: int) -> Column:
-    """Hash of each run of ``n`` words, in order."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda start: F.xxhash64(F.slice(words, start, n)))
+def _run_hashes(words: Column, length: int, step: int) -> Column:
+    """Hash of the run of ``length`` words at every ``step``-th word, in order."""
+    starts = F.sequence(F.lit(1), F.size(words) - length + 1, F.lit(step))
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -58,13 +60,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     texts = docs.select("doc_id", key, words_of(F.col("text")).alias("words"))
     hits = None
     for n in lengths:
-        hashes = F.posexplode(_window_hashes(F.col("words"), n)).alias("at", "hash")
-        scanned = texts.where(F.size("words") >= n).select("doc_id", "text_key", "words", hashes)
-        known = broadcast_if_small(windows.where(F.col("n") == n), MAX_BROADCAST_WINDOWS)
+        half = (n + 1) // 2
+        chunks = F.posexplode(_run_hashes(F.col("words"), half, half)).alias("at", "chunk")
+        scanned = texts.where(F.size("words") >= n).select("doc_id", "text_key", "words", chunks)
+        of_length = windows.where(F.col("n") == n)
+        known = of_length.select(F.explode(_run_hashes(F.col("passage"), half, 1)).alias("chunk")).distinct()
+        met = scanned.join(broadcast_if_small(known, MAX_BROADCAST_WINDOWS), "chunk")
+        first = F.col("at") * half + 1
+        around = F.sequence(F.greatest(F.lit(1), first + half - n), F.least(first, F.size("words") - n + 1))
+        near = met.select("doc_id", "text_key", "words", F.explode(around).alias("first"))
+        near = near.withColumn("run", F.slice("words", F.col("first"), n)).withColumn("hash", F.xxhash64("run"))
         found = (
-            scanned.join(known, "hash")
-            .where(F.slice("words", F.col("at") + 1, n) == F.col("passage"))
-            .select("doc_id", "text_key", F.col("at").alias("first"), (F.col("at") + n - 1).alias("last"), "items")
+            near.join(broadcast_if_small(of_length, MAX_BROADCAST_WINDOWS), "hash")
+            .where(F.col("run") == F.col("passage"))
+            .select("doc_id", "text_key", "first", (F.col("first") + n - 1).alias("last"), "items")
         )
         hits = found if hits is None else hits.unionByName(found)
     counted = texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
