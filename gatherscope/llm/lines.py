@@ -19,7 +19,8 @@ FIELD = "<*>"
 
 
 def _without_fields(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line), r"\S*[0-9]\S*", FIELD)
+    field = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(F.trim(line), field, FIELD)).otherwise(F.trim(line))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
