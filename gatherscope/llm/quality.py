@@ -130,7 +130,7 @@ def _lexicon(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return keys[(n_toxic >= LEAST_TOXIC_TEXTS) & (n_toxic > 20 * in_clean)]
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> tuple[LinearModel, LinearModel]:
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> tuple[LinearModel, LinearModel]:
     """Models of junk and of toxic language, from at most about ``max_rows`` labelled texts.
 
     ``labels`` (doc_id, toxic) supplies examples of toxic language.  Words typical of it are learned on two halves of the
