@@ -88,14 +88,11 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, min_docs: int = 2,
     )
     text = F.when(F.col("dropped").isNull(), docs["text"]).otherwise(F.array_join(stays, "\n"))
     columns = [text.alias(name) if name == "text" else docs[name] for name in docs.columns]
-    counted = joined.select(*columns, F.coalesce(F.array_size(all_lines), F.lit(0)).alias("n_lines"))
+    lost = F.when(F.col("dropped").isNull(), 0).otherwise(F.size(all_lines) - F.size(stays))
+    n_lines = F.coalesce(F.array_size(all_lines), F.lit(0))
+    counted = joined.select(*columns, n_lines.alias("n_lines"), lost.alias("n_dropped"))
     left = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")) >= min_words)
-    return counted.withColumns(
-        {
-            "n_dropped": F.col("n_lines") - F.coalesce(F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))), F.lit(0)),
-            "n_left": F.coalesce(F.array_size(left), F.lit(0)),
-        }
-    )
+    return counted.withColumn("n_left", F.coalesce(F.array_size(left), F.lit(0)))
 
 
 def dedupe_lines(docs: DataFrame, min_words: int = 5, min_docs: int = 2, fit: float = 0.8) -> DataFrame:

@@ -27,7 +27,7 @@ LONGEST_REMEMBERED = 64
 
 
 def one_token_words(model: bytes) -> frozenset[str]:
-    """Words that, after a space, encode as exactly one token.
+    """Words that, after a space, encode as exactly one token; the empty word stands for a single space at the end.
 
     Raises ValueError when the vocabulary has a piece with a space after another
     character, or the model rewrites its input, since pieces would then depend
@@ -41,7 +41,8 @@ def one_token_words(model: bytes) -> frozenset[str]:
     if tokenizer.decode(tokenizer.encode(probe)) != probe:
         raise ValueError("the model normalises its input")
     words = [piece[1:] for piece in pieces if piece.startswith(SPACE) and piece.strip(SPACE)]
-    return frozenset(word for word, ids in zip(words, tokenizer.encode(words), strict=True) if len(ids) == 1)
+    found = {word for word, ids in zip(words, tokenizer.encode(words), strict=True) if len(ids) == 1}
+    return frozenset(found | {""})
 
 
 def pre_tokens(text: str) -> list[str]:
