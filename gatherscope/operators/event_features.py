@@ -20,7 +20,7 @@ def _response(r: Column) -> Column:
 
 
 def _count_where(arr: Column, pred) -> Column:
-    return F.size(F.filter(arr, pred)).cast("long")
+    return F.array_size(F.filter(arr, pred)).cast("long")
 
 
 def rsvp_summary_columns(rsvps: Column, created_at: Column, rsvp_limit: Column) -> list[Column]:
@@ -29,7 +29,7 @@ def rsvp_summary_columns(rsvps: Column, created_at: Column, rsvp_limit: Column)
     All columns are NULL for an event without answers (empty or NULL array),
     ``rsvp_limit`` included.
     """
-    has_answers = F.coalesce(F.size(rsvps) > 0, F.lit(False))
+    has_answers = F.coalesce(F.array_size(rsvps) > 0, F.lit(False))
 
     def timed_hours(r: Column) -> Column:
         return F.timestamp_diff("HOUR", created_at, F.timestamp_millis(r["when"]))
@@ -56,7 +56,7 @@ def rsvp_summary_columns(rsvps: Column, created_at: Column, rsvp_limit: Column)
 
 def event_rsvp_summary(events: DataFrame, members: DataFrame) -> DataFrame:
     """Per event with at least one answer row: counts by response and mean response hours."""
-    answered = events.where(F.size("rsvps") > 0)
+    answered = events.where(F.array_size("rsvps") > 0)
     summary = answered.select(
         "event_id",
         "group_id",
@@ -93,7 +93,7 @@ def group_topic_lists(topics: DataFrame) -> DataFrame:
 
 def topic_match_count(text: Column, topic_rows: Column) -> Column:
     """How many topic rows occur in ``text``; 0 for NULL text or no topics."""
-    matches = F.size(F.filter(topic_rows, lambda t: F.coalesce(topic_occurs(text, t), F.lit(False))))
+    matches = F.array_size(F.filter(topic_rows, lambda t: F.coalesce(topic_occurs(text, t), F.lit(False))))
     return F.when(text.isNull() | topic_rows.isNull(), F.lit(0)).otherwise(matches).cast("long")
 
 

@@ -9,6 +9,8 @@ aggregate per check, so only a flag or a number reaches the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,16 +57,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """(id, score) for the weighted directed graph ``edges`` (src, dst, weight).
 
     Mass of nodes without outgoing edges is spread evenly over all nodes.
     Iterates until the summed absolute change of a round falls below ``tol``.
     """
+    nodes, edges = _cut(nodes), _cut(edges)
     n = nodes.count()
-    nodes = _cut(nodes)
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("score"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     shares = _cut(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
@@ -73,7 +75,7 @@ def pagerank(
     scores = _cut(nodes.select("id", F.lit(1.0 / n).alias("score")))
     base = (1.0 - damping) / n
     previous = scores
-    for round_ in range(1, max_rounds + 1):
+    for round_ in count(1):
         dangling_mass = scores.join(dangling, "id").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
         flow = shares.join(scores.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("share") * F.col("score")).alias("inflow")
@@ -100,7 +102,7 @@ def pagerank(
     return scores
 
 
-def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, degree, core_number) for the undirected simple graph ``edges`` (src, dst).
 
     Every node starts at its degree and repeatedly lowers its value to the
@@ -108,12 +110,12 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
     The h-index is taken from per-(node, value) counts, so a hub never gathers
     its neighbour list in one place.
     """
-    both = symmetric(edges).distinct()
+    both = _cut(symmetric(edges).distinct())
     degree = both.groupBy("src").agg(F.count("*").alias("degree")).withColumnRenamed("src", "id")
     values = _cut(
         nodes.join(degree, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("long").alias("value"))
     )
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(values.withColumnRenamed("id", "src"), "src")
             .groupBy("dst", "value")
@@ -158,13 +160,15 @@ def two_hop_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def bipartite_label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def bipartite_label_propagation(edges: DataFrame) -> DataFrame:
     """(left, right) edges -> (side, id, label) communities by label propagation.
 
     Sides update in turn (left from right, then right from left), which avoids
     the oscillation synchronous propagation shows on bipartite graphs.  A node
-    takes the most frequent label among its neighbours, the smallest on ties.
+    takes the most frequent label among its neighbours, the smallest on ties,
+    until no label changes.
     """
+    edges = _cut(edges)
     left = edges.select(F.col("left").alias("id")).distinct()
     right_labels = _cut(edges.select(F.col("right").alias("id")).distinct().select("id", F.col("id").alias("label")))
     left_labels = None
@@ -177,7 +181,7 @@ def bipartite_label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataF
 
     from_right = edges.select(F.col("left").alias("id"), F.col("right").alias("nbr"))
     from_left = edges.select(F.col("right").alias("id"), F.col("left").alias("nbr"))
-    for _ in range(max_rounds):
+    while True:
         new_left = _cut(adopt(from_right, right_labels))
         new_right = _cut(adopt(from_left, new_left))
         stable = left_labels is not None and (

@@ -58,7 +58,7 @@ def own_topic_rows(topics: Column) -> Column:
 def group_topic_count(groups: DataFrame) -> DataFrame:
     """Distinct non-NULL lower-cased topics of each group, read from its own array (no shuffle)."""
     rows = own_topic_rows(F.col("topics"))
-    distinct_topics = F.size(F.array_distinct(F.filter(rows, lambda t: t.isNotNull())))
+    distinct_topics = F.array_size(F.array_distinct(F.filter(rows, lambda t: t.isNotNull())))
     return groups.select(
         "group_id",
         F.when(F.col("topics").isNull(), F.lit(0)).otherwise(distinct_topics).cast("long").alias("number_of_topics"),

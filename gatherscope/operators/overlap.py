@@ -18,7 +18,7 @@ def user_group_sets(users: DataFrame) -> DataFrame:
     ids = F.transform(F.col("memberships"), lambda m: m["group_id"])
     groups = F.array_sort(F.array_distinct(F.filter(ids, lambda g: g.isNotNull())))
     return users.where(F.col("user_id").isNotNull()).select("user_id", groups.alias("groups")).where(
-        F.size("groups") > 0
+        F.array_size("groups") > 0
     )
 
 

@@ -113,7 +113,7 @@ def running_totals(
         located = weighted.join(F.broadcast(renamed), _keys_match(weighted, renamed, keys, "_s_"), "left")
     else:
         located = weighted.crossJoin(F.broadcast(renamed))
-    sub = F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s <= F.col(first))), F.lit(0))
+    sub = F.coalesce(F.array_size(F.filter(F.col("_splits"), lambda s: s <= F.col(first))), F.lit(0))
     chunked = located.select(
         *df.columns, *tmp.values(), sub.alias("_sub"), F.col("_splits").isNotNull().alias("_hot")
     )

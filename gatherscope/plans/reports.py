@@ -24,7 +24,7 @@ LAPSE_DAYS = 180
 
 def _answers_where(pred) -> Column:
     """Number of the event's RSVP elements satisfying ``pred`` on the lower-cased response."""
-    return F.coalesce(F.size(F.filter("rsvps", lambda r: pred(F.lower(r["response"])))), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.filter("rsvps", lambda r: pred(F.lower(r["response"])))), F.lit(0)).cast("long")
 
 
 def _answered() -> Column:
@@ -85,7 +85,7 @@ def weekday_hour_profile(s: Staged) -> DataFrame:
 
 def country_engagement(s: Staged) -> DataFrame:
     users = s.users.select(
-        "user_id", "country", F.coalesce(F.size("memberships"), F.lit(0)).alias("n_rows"), "memberships"
+        "user_id", "country", F.coalesce(F.array_size("memberships"), F.lit(0)).alias("n_rows"), "memberships"
     )
     per_country = users.groupBy("country").agg(
         F.count("*").cast("long").alias("user_count"), F.sum("n_rows").cast("long").alias("membership_rows")
@@ -149,7 +149,7 @@ def group_retention_cohorts(s: Staged, days: int = RETENTION_DAYS) -> DataFrame:
 def _group_topic_sets(groups: DataFrame) -> DataFrame:
     """(group_id, topics): a group's distinct non-NULL lower-cased topics, sorted."""
     topics = F.array_sort(F.array_distinct(F.filter(F.transform("topics", F.lower), lambda t: t.isNotNull())))
-    return groups.select("group_id", topics.alias("topics")).where(F.size("topics") > 0)
+    return groups.select("group_id", topics.alias("topics")).where(F.array_size("topics") > 0)
 
 
 def topic_cooccurrence(s: Staged) -> DataFrame:
@@ -162,7 +162,7 @@ def late_answer_share(s: Staged) -> DataFrame:
 
     def timed_where(pred) -> Column:
         return F.coalesce(
-            F.size(
+            F.array_size(
                 F.filter(
                     "rsvps",
                     lambda r: r["when"].isNotNull() & F.coalesce(pred(F.timestamp_millis(r["when"])), F.lit(False)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,23 +15,26 @@ def table_location(spark: SparkSession, name: str) -> str:
 def materialize_table(df: DataFrame, name: str, database: str | None = None, location: str | None = None) -> DataFrame:
     """Store ``df`` as a Parquet table under ``name``, replacing any earlier version.
 
-    The table is registered over a fixed location, so a rerun replaces the
-    data there even when the catalog of a new session does not know the table
-    yet.  Returns the stored table read back by name, so downstream jobs read
-    the stored copy instead of recomputing its lineage.
+    Each version is written to a new folder below the table's location, and the
+    name is then pointed at it, so results that still read an earlier version
+    stay valid.  Returns the version just stored, so downstream jobs read the
+    stored copy instead of recomputing its lineage.  Earlier versions are left
+    for the owner of the location to remove.
     """
     spark = df.sparkSession
     qualified = f"{database}.{name}" if database else name
     path = location or table_location(spark, name if not database else f"{database}.db/{name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
-    return spark.table(qualified)
+    version = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} is a table that this library did not store")
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(qualified, path=version, source="parquet")
+    return spark.read.parquet(version)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a lazily computed result queryable by name in this session."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)

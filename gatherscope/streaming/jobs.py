@@ -106,7 +106,7 @@ def _count_responses(value: str | None = None) -> Column:
     pred = (lambda r: F.lower(r["response"]).isNotNull()) if value is None else (
         lambda r: F.lower(r["response"]) == value
     )
-    return F.coalesce(F.size(F.filter("rsvps", pred)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.filter("rsvps", pred)), F.lit(0)).cast("long")
 
 
 def start_group_answer_totals(

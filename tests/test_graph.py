@@ -83,3 +83,9 @@ def test_label_propagation_keeps_separate_parts_apart(spark):
     got = {(r.side, r.id): r.label for r in graph.bipartite_label_propagation(edges).collect()}
     assert got[("left", "u4")] == got[("left", "u5")] == got[("right", "g3")]
     assert got[("left", "u1")] == got[("right", "g1")] != got[("right", "g3")]
+
+
+def test_core_numbers_of_a_long_chain(spark):
+    nodes = spark.range(40).toDF("id")
+    chain = spark.range(39).selectExpr("id as src", "id + 1 as dst")
+    assert {r.core_number for r in graph.core_numbers(nodes, chain).collect()} == {1}

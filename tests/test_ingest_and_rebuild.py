@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gatherscope.sources.tables import materialize_table
 from gatherscope import queries
 from gatherscope.plans.marts import MART_TABLES
 from gatherscope.plans.staging import STAGING_TABLES
@@ -49,3 +50,9 @@ def test_staging_views_answer_sql(spark, sf_small):
     assert "stg_venues" in names
     n = spark.sql("SELECT count(*) AS n FROM stg_venues WHERE venue_id IS NULL").first().n
     assert n == queries.check_not_null_venue_id(spark, sf_small).count()
+
+
+def test_earlier_version_stays_readable(spark):
+    first = materialize_table(spark.range(3).toDF("n"), "versioned_numbers")
+    second = materialize_table(spark.range(5).toDF("n"), "versioned_numbers")
+    assert (first.count(), second.count(), spark.table("versioned_numbers").count()) == (3, 5, 5)
