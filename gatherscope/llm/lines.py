@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatherscope.llm.shared import stored
+from gatherscope.llm.shared import broadcast_if_small, stored
 
 LEADING = 3
 FIELD = "<*>"
+MAX_BROADCAST_LINES = 500_000
 
 
 def _without_fields(line: Column) -> Column:
@@ -25,9 +26,11 @@ def _without_fields(line: Column) -> Column:
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per document and distinct line of at least ``min_words``: its leaf and its hash without variable fields."""
-    split = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    masked = split.select("doc_id", _without_fields(F.col("line")).alias("line"))
-    counted = masked.withColumn("n", F.regexp_count("line", F.lit(r"\S+"))).where(F.col("n") >= min_words)
+    each = F.transform(
+        F.array_distinct(F.split("text", "\n")),
+        lambda line: F.struct(_without_fields(line).alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("n")),
+    )
+    counted = docs.select("doc_id", F.inline(each)).where(F.col("n") >= min_words)
     leaf = F.xxhash64("n", F.substring_index("line", " ", LEADING))
     return counted.select("doc_id", leaf.alias("leaf"), F.xxhash64("line").alias("template"), "line")
 
@@ -38,7 +41,7 @@ def _fitted(docs: DataFrame, templates: DataFrame, min_words: int, min_docs: int
     carriers = templates.join(busy, "leaf").select("leaf", "template", F.col("first_doc").alias("doc_id"), "docs")
     variants = (
         _lines(docs, min_words)
-        .join(carriers, ["leaf", "template", "doc_id"])
+        .join(broadcast_if_small(carriers, MAX_BROADCAST_LINES), ["leaf", "template", "doc_id"])
         .select("leaf", "template", "docs", F.split("line", r"\s+").alias("words"))
     )
     variants = stored(variants, "line-variants")
