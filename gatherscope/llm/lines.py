@@ -24,82 +24,81 @@ def _without_fields(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(F.trim(line), field, FIELD)).otherwise(F.trim(line))
 
 
+def _long_enough(line: Column, min_words: int) -> Column:
+    return line.rlike(rf"^(?:\s*+\S++){{{min_words}}}")
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per document and distinct line of at least ``min_words``: its leaf and its hash without variable fields."""
-    each = F.transform(
-        F.array_distinct(F.split("text", "\n")),
-        lambda line: F.struct(_without_fields(line).alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("n")),
-    )
-    counted = docs.select("doc_id", F.inline(each)).where(F.col("n") >= min_words)
-    leaf = F.xxhash64("n", F.substring_index("line", " ", LEADING))
-    return counted.select("doc_id", leaf.alias("leaf"), F.xxhash64("line").alias("template"), "line")
+    """One row per line of at least ``min_words`` words: its place, its leaf, its text without variable fields, and a hash of that."""
+    each = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    plain = each.where(_long_enough(F.col("line"), min_words)).withColumn("line", _without_fields(F.col("line")))
+    n_blanks = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    leaf = F.xxhash64(n_blanks, F.substring_index("line", " ", LEADING))
+    return plain.select("doc_id", "text_key", "at", leaf.alias("leaf"), F.xxhash64("line").alias("template"), "line")
 
 
-def _fitted(docs: DataFrame, templates: DataFrame, min_words: int, min_docs: int, fit: float) -> DataFrame:
+def _fitted(lines: DataFrame, templates: DataFrame, fit: float) -> DataFrame:
     """template and leaf of lines that differ from others but fit the common template of their leaf."""
     busy = templates.groupBy("leaf").agg(F.count("*").alias("variants")).where("variants > 1").select("leaf")
-    carriers = templates.join(busy, "leaf").select("leaf", "template", F.col("first_doc").alias("doc_id"), "docs")
+    carriers = templates.join(busy, "leaf").select("leaf", "template", F.col("first_doc").alias("doc_id"), "n")
     variants = (
-        _lines(docs, min_words)
-        .join(broadcast_if_small(carriers, MAX_BROADCAST_LINES), ["leaf", "template", "doc_id"])
-        .select("leaf", "template", "docs", F.split("line", r"\s+").alias("words"))
+        lines.join(broadcast_if_small(carriers, MAX_BROADCAST_LINES), ["leaf", "template", "doc_id"])
+        .dropDuplicates(["leaf", "template"])
+        .select("leaf", "template", "n", F.split("line", " ").alias("words"))
     )
     variants = stored(variants, "line-variants")
-    votes = variants.select("leaf", "docs", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word")
-    common = votes.agg(F.sum("docs").alias("docs")).groupBy("leaf", "at").agg(F.max_by("word", F.struct("docs", "word")).alias("word"))
+    votes = variants.select("leaf", "n", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word")
+    common = votes.agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
     common = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("common"))
     agreeing = F.size(F.filter(F.zip_with("words", "common.word", lambda a, b: a == b), lambda same: same))
-    fitting = variants.join(common, "leaf").where(agreeing >= fit * F.size("words")).select("leaf", "template", "docs")
-    shared = fitting.groupBy("leaf").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("leaf")
-    return fitting.join(shared, "leaf").select("leaf", "template").distinct()
+    return variants.join(common, "leaf").where(agreeing >= fit * F.size("words")).select("leaf", "template")
 
 
-def drop_recurring_lines(docs: DataFrame, min_words: int = 5, min_docs: int = 2, fit: float = 0.8) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8) -> DataFrame:
     """The rows of ``docs`` with recurring lines removed from ``text``, and the numbers n_lines, n_dropped and n_left.
 
-    A template recurs when at least ``min_docs`` documents hold it; the one with the smallest doc_id
-    keeps it.  Lines of fewer than ``min_words`` words always stay, and n_left counts the others that stay.  A line fits a
+    When several documents hold a template, the one with the smallest doc_id keeps it.
+    Lines of fewer than ``min_words`` words always stay, and n_left counts the others that stay.  A line fits a
     leaf's template when the share ``fit`` of its words agrees.  Only the columns
     doc_id and text are looked at and all are returned, so ``docs`` must not already have columns of the three new names.
     Rows that repeat a doc_id count as one document.  A null text stays null and has no lines.
     """
-    lines = stored(_lines(docs, min_words).select("doc_id", "leaf", "template"), "lines")
+    lines = stored(_lines(docs, min_words), "lines")
     templates = stored(
-        lines.groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc")), "templates"
+        lines.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")), "templates"
     )
-    fitted = _fitted(docs, templates, min_words, min_docs, fit)
+    fitted = _fitted(lines, templates, fit)
     grouped = templates.join(fitted.withColumn("fits", F.lit(True)), ["leaf", "template"], "left")
     of_leaf = grouped.where("fits").groupBy("leaf").agg(F.min("first_doc").alias("leaf_doc"))
     recurring = (
-        grouped.where(F.col("fits") | (F.col("docs") >= min_docs))
+        grouped.where("fits or n > 1")
         .join(of_leaf, "leaf", "left")
         .select("leaf", "template", F.when(F.col("fits"), F.col("leaf_doc")).otherwise(F.col("first_doc")).alias("keeper"))
     )
     dropped = (
         lines.join(recurring, ["leaf", "template"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("doc_id")
-        .agg(F.collect_set("template").alias("templates"))
-        .select(F.struct(F.col("doc_id").alias("doc"), "templates").alias("dropped"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set("at").alias("places"))
+        .select(F.struct(F.col("doc_id").alias("doc"), "text_key", "places").alias("dropped"))
     )
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped.doc")), "left")
-    all_lines = F.split(docs["text"], "\n")
-    stays = F.filter(
-        all_lines,
-        lambda line: ~F.array_contains("dropped.templates", F.xxhash64(_without_fields(line)))
-        | (F.regexp_count(line, F.lit(r"\S+")) < min_words),
+    same = docs["doc_id"].eqNullSafe(F.col("dropped.doc")) & (F.xxhash64(docs["text"]) == F.col("dropped.text_key"))
+    joined = docs.join(dropped, same, "left").withColumn("all_lines", F.split(docs["text"], "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("dropped.places"))
+    rest = F.array_join(F.transform(places, lambda at: F.get("all_lines", at)), "\n")
+    text = F.when(F.col("dropped").isNull(), docs["text"]).otherwise(rest)
+    lost = F.coalesce(F.array_size("dropped.places"), F.lit(0))
+    long_lines = F.array_size(F.filter("all_lines", lambda line: _long_enough(line, min_words)))
+    return joined.select(
+        *[text.alias(name) if name == "text" else docs[name] for name in docs.columns],
+        F.coalesce(F.array_size("all_lines"), F.lit(0)).alias("n_lines"),
+        lost.alias("n_dropped"),
+        (F.coalesce(long_lines, F.lit(0)) - lost).alias("n_left"),
     )
-    text = F.when(F.col("dropped").isNull(), docs["text"]).otherwise(F.array_join(stays, "\n"))
-    columns = [text.alias(name) if name == "text" else docs[name] for name in docs.columns]
-    lost = F.when(F.col("dropped").isNull(), 0).otherwise(F.size(all_lines) - F.size(stays))
-    n_lines = F.coalesce(F.array_size(all_lines), F.lit(0))
-    counted = joined.select(*columns, n_lines.alias("n_lines"), lost.alias("n_dropped"))
-    left = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")) >= min_words)
-    return counted.withColumn("n_left", F.coalesce(F.array_size(left), F.lit(0)))
 
 
-def dedupe_lines(docs: DataFrame, min_words: int = 5, min_docs: int = 2, fit: float = 0.8) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8) -> DataFrame:
     """``docs`` without recurring lines, and without the documents that had nothing else."""
     marked = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    cleaned = drop_recurring_lines(marked, min_words, min_docs, fit).where("n_left > 0 or n_dropped = 0")
+    cleaned = drop_recurring_lines(marked, min_words, fit).where("n_left > 0 or n_dropped = 0")
     return cleaned.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
