@@ -67,7 +67,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
     templates = stored(
         lines.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")), "templates"
     )
-    fitted = _fitted(lines, templates, fit)
+    fitted = stored(_fitted(lines, templates, fit), "fitted-lines")
     grouped = templates.join(fitted.withColumn("fits", F.lit(True)), ["leaf", "template"], "left")
     of_leaf = grouped.where("fits").groupBy("leaf").agg(F.min("first_doc").alias("leaf_doc"))
     recurring = (
@@ -83,7 +83,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
         .select(F.struct(F.col("doc_id").alias("doc"), "text_key", "places").alias("dropped"))
     )
     same = docs["doc_id"].eqNullSafe(F.col("dropped.doc")) & (F.xxhash64(docs["text"]) == F.col("dropped.text_key"))
-    joined = docs.join(dropped, same, "left").withColumn("all_lines", F.split(docs["text"], "\n"))
+    joined = docs.join(dropped.hint("shuffle_hash"), same, "left").withColumn("all_lines", F.split(docs["text"], "\n"))
     places = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("dropped.places"))
     rest = F.array_join(F.transform(places, lambda at: F.get("all_lines", at)), "\n")
     text = F.when(F.col("dropped").isNull(), docs["text"]).otherwise(rest)
