@@ -140,7 +140,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> tuple[Li
     share = max_rows / max(marked.count(), 1)
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = hashed(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")).where("has_words")
-    sample = sample.join(drawn, "doc_id").select("toxic", "traits.*", "features").dropDuplicates(["features"]).toPandas()
+    sample = sample.join(drawn, "doc_id").select("toxic", "traits.*", "features").dropDuplicates(["features"]).toArrow().to_pandas()
     rows = [np.asarray(row, dtype=np.int64) for row in sample["features"]]
     votes = []
     for name, fault, sound in JUNK_RULES:
