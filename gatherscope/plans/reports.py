@@ -320,28 +320,30 @@ def group_churn_signals(s: Staged, days: int = LAPSE_DAYS) -> DataFrame:
     """Per known group: members, members who ever answered yes or waitlist, and those of them lapsed.
 
     A member is lapsed when the latest event they answered positively started
-    more than ``days`` days before the group's latest event start.
+    more than ``days`` days before the group's latest event start.  Upcoming events
+    do not count as the group's latest, so that one planned far ahead makes nobody
+    lapsed.  Answers to undated events make a member engaged, but never lapsed.
     """
     known = s.groups.select("group_id").where(F.col("group_id").isNotNull())
     members = membership_edges(s.users).join(known, "group_id", "left_semi")
-    latest_event = s.events.where(F.col("group_id").isNotNull()).groupBy("group_id").agg(
+    held = F.col("group_id").isNotNull() & ~F.col("status").eqNullSafe("upcoming")
+    latest_event = s.events.where(held).groupBy("group_id").agg(
         F.max("start_time").alias("last_event_start")
     )
     last_positive = (
         event_answers(s.events)
-        .where(F.col("response").isin(*POSITIVE_RESPONSES) & F.col("start_time").isNotNull())
+        .where(F.col("response").isin(*POSITIVE_RESPONSES))
         .groupBy("group_id", "user_id")
-        .agg(F.max("start_time").alias("last_positive"))
+        .agg(F.count("*").alias("positive"), F.max("start_time").alias("last_positive"))
     )
     per_member = members.join(last_positive, ["group_id", "user_id"], "left").join(latest_event, "group_id", "left")
     cutoff = F.col("last_event_start") - F.make_interval(days=F.lit(days))
     per_group = per_member.groupBy("group_id").agg(
         F.count("*").cast("long").alias("members"),
-        F.count("last_positive").cast("long").alias("engaged_members"),
+        F.count("positive").cast("long").alias("engaged_members"),
         F.count_if(F.col("last_positive") < cutoff).cast("long").alias("lapsed_members"),
-        F.max("last_event_start").alias("last_event_start"),
     )
-    out = known.join(per_group, "group_id", "left")
+    out = known.join(per_group, "group_id", "left").join(latest_event, "group_id", "left")
     return out.select(
         "group_id",
         _zero("members"),

@@ -380,6 +380,11 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.ingest_raw_sources(spark, source_dir)
 
 
+def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return pipeline.publish_staging_views(spark, source_dir)
+
+
 def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return pipeline.build_all_marts(spark, source_dir)

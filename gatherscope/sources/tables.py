@@ -19,13 +19,16 @@ def materialize_table(df: DataFrame, name: str, database: str | None = None, loc
     name is then pointed at it, so results that still read an earlier version
     stay valid.  Returns the version just stored, so downstream jobs read the
     stored copy instead of recomputing its lineage.  Earlier versions are left
-    for the owner of the location to remove.
+    for the owner of the location to remove.  A session view of the same name is
+    dropped, since it would hide the table.
     """
     spark = df.sparkSession
     qualified = f"{database}.{name}" if database else name
     path = location or table_location(spark, name if not database else f"{database}.db/{name}")
     version = f"{path}/version-{uuid.uuid4().hex[:12]}"
     df.write.parquet(version)
+    if not database:
+        spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(qualified):
         if spark.catalog.getTable(qualified).tableType == "MANAGED":
             raise ValueError(f"{qualified} is a table that this library did not store")

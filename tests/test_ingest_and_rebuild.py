@@ -44,12 +44,20 @@ def test_refresh_leaves_other_marts_alone(spark, sf_small):
 
 
 def test_staging_views_answer_sql(spark, sf_small):
-    from gatherscope.plans.pipeline import publish_staging
-
-    names = publish_staging(spark, sf_small)
-    assert "stg_venues" in names
+    for _ in range(2):
+        counts = {r.view_name: r.row_count for r in queries.publish_staging_views(spark, sf_small).collect()}
+        assert set(counts) == set(STAGING_TABLES)
+        assert counts["stg_venues"] == queries.stg_venues(spark, sf_small).count()
     n = spark.sql("SELECT count(*) AS n FROM stg_venues WHERE venue_id IS NULL").first().n
     assert n == queries.check_not_null_venue_id(spark, sf_small).count()
+    lost = spark.sql("SELECT event_id FROM stg_events_responses EXCEPT SELECT event_id FROM stg_events")
+    assert lost.isEmpty()
+
+
+def test_stored_table_replaces_a_view_of_its_name(spark):
+    spark.range(2).createOrReplaceTempView("numbers_by_name")
+    materialize_table(spark.range(4).toDF("n"), "numbers_by_name")
+    assert spark.table("numbers_by_name").count() == 4
 
 
 def test_earlier_version_stays_readable(spark):
