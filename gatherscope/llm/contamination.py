@@ -30,6 +30,24 @@ def _run_hashes(words: Column, length: int, step: int) -> Column:
     return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
 
 
+def _chunks_in_context(words: Column, window: int, length: int) -> Column:
+    """The hash of every ``length``-th run of ``length`` words, with the few words of all windows around it.
+
+    ``context`` begins at word ``start``.  Only these short stretches leave the scan,
+    so a row's size does not depend on how long its text is.
+    """
+
+    def chunk(at: Column) -> Column:
+        start = F.greatest(F.lit(1), at + length - window)
+        return F.struct(
+            F.xxhash64(F.slice(words, at, length)).alias("chunk"),
+            start.alias("start"),
+            F.slice(words, start, at + window - start).alias("context"),
+        )
+
+    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1, F.lit(length)), chunk)
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct windows of all items: n (words), hash, words, and items holding it.
 
@@ -61,17 +79,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     hits = None
     for n in lengths:
         half = (n + 1) // 2
-        chunks = F.posexplode(_run_hashes(F.col("words"), half, half)).alias("at", "chunk")
-        scanned = texts.where(F.size("words") >= n).select("doc_id", "text_key", "words", chunks)
-        of_length = windows.where(F.col("n") == n)
-        known = of_length.select(F.explode(_run_hashes(F.col("passage"), half, 1)).alias("chunk")).distinct()
-        met = scanned.join(broadcast_if_small(known, MAX_BROADCAST_WINDOWS), "chunk")
-        first = F.col("at") * half + 1
-        around = F.sequence(F.greatest(F.lit(1), first + half - n), F.least(first, F.size("words") - n + 1))
-        near = met.select("doc_id", "text_key", "words", F.explode(around).alias("first"))
-        near = near.withColumn("run", F.slice("words", F.col("first"), n)).withColumn("hash", F.xxhash64("run"))
+        known = windows.where(F.col("n") == n)
+        runs = known.select(F.explode(_run_hashes(F.col("passage"), half, 1)).alias("chunk")).distinct()
+        scanned = texts.where(F.size("words") >= n).select(
+            "doc_id", "text_key", F.inline(_chunks_in_context(F.col("words"), n, half))
+        )
+        met = scanned.join(broadcast_if_small(runs, MAX_BROADCAST_WINDOWS), "chunk")
+        within = F.explode(F.sequence(F.lit(1), F.size("context") - n + 1)).alias("at")
+        near = met.select("doc_id", "text_key", "start", "context", within).select(
+            "doc_id",
+            "text_key",
+            (F.col("start") + F.col("at") - 1).alias("first"),
+            F.slice("context", F.col("at"), n).alias("run"),
+        )
         found = (
-            near.join(broadcast_if_small(of_length, MAX_BROADCAST_WINDOWS), "hash")
+            near.withColumn("hash", F.xxhash64("run"))
+            .join(broadcast_if_small(known, MAX_BROADCAST_WINDOWS), "hash")
             .where(F.col("run") == F.col("passage"))
             .select("doc_id", "text_key", "first", (F.col("first") + n - 1).alias("last"), "items")
         )

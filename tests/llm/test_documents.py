@@ -77,6 +77,28 @@ def test_contamination_counts_words_in_windows(spark, docs):
     assert contamination.contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 8, 13])
+def test_contamination_equals_a_search_at_every_word(spark, window):
+    rng = random.Random(window)
+    texts = {i: [rng.choice("abc") for _ in range(rng.randint(0, 60))] for i in range(40)}
+    items = {i: [rng.choice("abc") for _ in range(rng.randint(0, 2 * window))] for i in range(6)}
+    expected = {}
+    for i, text in texts.items():
+        hit, matched = set(), set()
+        for name, item in items.items():
+            n = min(window, len(item))
+            passages = {tuple(item[at : at + n]) for at in range(len(item) - n + 1)} if n else set()
+            for at in range(len(text) - n + 1):
+                if tuple(text[at : at + n]) in passages:
+                    hit.update(range(at, at + n))
+                    matched.add(str(name))
+        expected[i] = (len(text), len(hit), sorted(matched))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = contamination.contamination(docs, benchmark, window).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == expected
+
+
 def test_recurring_lines_stay_in_the_first_document(spark):
     passage, other = " ".join(words(7, 60)), " ".join(words(8, 20))
     texts = [f"{passage}\nshort", f"{other}\n{passage}", f"{passage}", None, "", "page 3 of 9 in all", "page 4 of 9 in all"]
