@@ -3,8 +3,10 @@
 A user row already holds all of that user's memberships, so the distinct
 groups of a user and every pair among them are produced inside the scan task
 with array functions.  The only shuffle is the final count per group pair,
-with map-side partial counts.  The cost is the sum over users of their
-squared number of groups; capping it would change the answer.
+with map-side partial counts.  The pairs of a user in very many groups are
+made by many tasks, a block of groups against another at a time.  The cost is
+the sum over users of their squared number of groups; capping it would change
+the answer.
 """
 
 from __future__ import annotations
@@ -12,6 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatherscope.session import shuffle_partitions
+
+# Elements of one array that a task pairs by itself; longer arrays are cut into blocks of this size.
+PAIR_BLOCK = 500
+
 
 def user_group_sets(users: DataFrame) -> DataFrame:
     """(user_id, groups): distinct non-NULL group ids of the user's memberships, sorted."""
@@ -27,13 +34,25 @@ def membership_edges(users: DataFrame) -> DataFrame:
     return user_group_sets(users).select("user_id", F.explode("groups").alias("group_id"))
 
 
-def pairs_within(df: DataFrame, array_col: str, first: str, second: str) -> DataFrame:
+def pairs_within(df: DataFrame, array_col: str, first: str, second: str, block: int = PAIR_BLOCK) -> DataFrame:
     """(first, second) for every two elements first < second of each row's array of distinct values.
 
-    Two plain generators and a filter, which stay inside generated code.
+    Two plain generators and a filter, which stay inside generated code.  Arrays
+    longer than ``block`` are sorted and cut into blocks, and every two blocks
+    are paired by the task that their hash names.
     """
-    outer = df.select(array_col, F.explode(array_col).alias(first))
-    return outer.select(first, F.explode(array_col).alias(second)).where(F.col(first) < F.col(second))
+    short = df.where(F.array_size(array_col) <= block).select(F.col(array_col).alias("left"), F.col(array_col).alias("right"))
+    long = df.where(F.array_size(array_col) > block).select(F.array_sort(array_col).alias("all"))
+    starts = F.sequence(F.lit(1), F.array_size("all"), F.lit(block))
+    lefts = long.select("all", F.explode(starts).alias("at"))
+    later = F.explode(F.sequence(F.col("at"), F.array_size("all"), F.lit(block))).alias("other")
+    blocks = lefts.select("all", "at", later).select(
+        F.slice("all", F.col("at"), block).alias("left"), F.slice("all", F.col("other"), block).alias("right")
+    )
+    # A fixed number of partitions, as these few small rows stand for much work.
+    spread = blocks.repartition(shuffle_partitions(df.sparkSession), F.xxhash64("left", "right"))
+    outer = short.unionByName(spread).select("right", F.explode("left").alias(first))
+    return outer.select(first, F.explode("right").alias(second)).where(F.col(first) < F.col(second))
 
 
 def group_pair_counts(users: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, so a group
 holding a tenth of all events would be sorted by a single task.  Here keys
-larger than ``chunk_rows`` are cut into sub-ranges of their first order
-column.  Each (key, sub-range) is a window partition of bounded size; the
+larger than ``chunk_rows`` are cut into sub-ranges of their whole order, so
+that rows tied on its first column are split too.  Each (key, sub-range) is a window partition of bounded size; the
 totals of a key's earlier sub-ranges are then added as a carry.
 
 The sub-range of a row is a pure function of its values and of split points
@@ -38,15 +38,15 @@ def _partitioned(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window
 
 
-def _null_first_sort_key(v):
-    return (v is not None, v)
+def _null_first_sort_key(values):
+    return [(v is not None, v) for v in values]
 
 
 def _keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
 
 
-def _split_table(df: DataFrame, keys: list[str], first: str, chunk_rows: int, seed: int) -> DataFrame | None:
+def _split_table(df: DataFrame, keys: list[str], order: list[str], chunk_rows: int, seed: int) -> DataFrame | None:
     """(keys..., _splits) for keys holding more than ``chunk_rows`` rows, or None when no key does."""
     spark = df.sparkSession
     counts = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > chunk_rows)
@@ -56,24 +56,23 @@ def _split_table(df: DataFrame, keys: list[str], first: str, chunk_rows: int, se
     chunks = {tuple(r[k] for k in keys): math.ceil(r["_n"] / chunk_rows) for r in hot}
     fraction = min(1.0, SAMPLES_PER_CHUNK * sum(chunks.values()) / sum(r["_n"] for r in hot))
 
-    sampled = df.select(*keys, first)
+    sampled = df.select(*keys, F.struct(*order).alias("_at"))
+    at_type = sampled.schema["_at"].dataType
     if keys:
         hot_keys = spark.createDataFrame([r[:len(keys)] for r in hot], df.select(*keys).schema)
         renamed = hot_keys.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
         sampled = sampled.join(F.broadcast(renamed), _keys_match(sampled, renamed, keys, "_h_"), "left_semi")
     values: dict[tuple, list] = {}
     for r in sampled.sample(fraction=fraction, seed=seed).collect():
-        values.setdefault(tuple(r[k] for k in keys), []).append(r[first])
+        values.setdefault(tuple(r[k] for k in keys), []).append(tuple(r["_at"]))
 
-    first_type = df.schema[first].dataType
     rows = []
     for key, n_chunks in chunks.items():
         ordered = sorted(values.get(key, []), key=_null_first_sort_key)
-        ordered = [v for v in ordered if v is not None]
-        splits = sorted({ordered[(i * len(ordered)) // n_chunks] for i in range(1, n_chunks)} if ordered else set())
+        splits = list({ordered[(i * len(ordered)) // n_chunks] for i in range(1, n_chunks)} if ordered else ())
         rows.append((*key, splits))
     schema = T.StructType(
-        [df.schema[k] for k in keys] + [T.StructField("_splits", T.ArrayType(first_type, containsNull=False))]
+        [df.schema[k] for k in keys] + [T.StructField("_splits", T.ArrayType(at_type, containsNull=False))]
     )
     return spark.createDataFrame(rows, schema)
 
@@ -95,14 +94,13 @@ def running_totals(
     """
     keys = list(keys)
     order = list(order)
-    first = order[0]
     outs = list(weights)
     tmp = {out: f"_w{i}" for i, out in enumerate(outs)}
     weighted = df.select(
         "*", *[(F.col(w) if isinstance(w, str) else w).cast("long").alias(tmp[out]) for out, w in weights.items()]
     )
 
-    splits = _split_table(weighted, keys, first, chunk_rows, seed)
+    splits = _split_table(weighted, keys, order, chunk_rows, seed)
     if splits is None:
         window = _partitioned(keys).orderBy(*[_asc(o) for o in order])
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -113,7 +111,7 @@ def running_totals(
         located = weighted.join(F.broadcast(renamed), _keys_match(weighted, renamed, keys, "_s_"), "left")
     else:
         located = weighted.crossJoin(F.broadcast(renamed))
-    sub = F.coalesce(F.array_size(F.filter(F.col("_splits"), lambda s: s <= F.col(first))), F.lit(0))
+    sub = F.coalesce(F.array_size(F.filter(F.col("_splits"), lambda s: s <= F.struct(*order))), F.lit(0))
     chunked = located.select(
         *df.columns, *tmp.values(), sub.alias("_sub"), F.col("_splits").isNotNull().alias("_hot")
     )

@@ -8,6 +8,8 @@ events and joins of a group in time order, computed with the skew-safe
 
 On ties, events sort before joins: a join at the very start of an event is not
 a member for it, and an event starting at the instant of a join is not after it.
+Row ids come last in the order: they change no count, but let many joins at one
+instant be split among tasks.
 """
 
 from __future__ import annotations
@@ -42,15 +44,15 @@ def members_at_event(events: DataFrame, memberships: DataFrame) -> DataFrame:
         memberships.where(F.col("group_id").isNotNull() & F.col("joined_at").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("group_id", "user_id")
         .agg(F.min("joined_at").alias("t"))
-        .select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.lit(None).cast("long").alias("event_id"))
+        .select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.col("user_id").alias("row_id"))
     )
     starts = events.where(F.col("group_id").isNotNull() & F.col("start_time").isNotNull()).select(
-        "group_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), "event_id"
+        "group_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), F.col("event_id").alias("row_id")
     )
     timeline = starts.unionByName(first_joins)
-    counted = running_total(timeline, ["group_id"], ["t", "kind"], "w", "member_count")
+    counted = running_total(timeline, ["group_id"], ["t", "kind", "row_id"], "w", "member_count")
     return counted.where((F.col("kind") == 0) & (F.col("member_count") > 0)).select(
-        "event_id", "group_id", F.col("t").alias("start_time"), F.col("member_count").cast("long")
+        F.col("row_id").alias("event_id"), "group_id", F.col("t").alias("start_time"), F.col("member_count").cast("long")
     )
 
 
@@ -94,7 +96,7 @@ def membership_event_counts(memberships: DataFrame, events: DataFrame, groups: D
     joins = known.where(F.col("joined_at").isNotNull()).select(
         "group_id", F.col("joined_at").alias("t"), F.lit(1).alias("kind"), F.lit(0).alias("w"), "user_id", "joined_at"
     )
-    counted = running_total(starts.unionByName(joins), ["group_id"], ["t", "kind"], "w", "k")
+    counted = running_total(starts.unionByName(joins), ["group_id"], ["t", "kind", "user_id"], "w", "k")
     dated_rows = counted.where(F.col("kind") == 1).select("group_id", "user_id", "joined_at", F.col("k").cast("long"))
     undated_rows = known.where(F.col("joined_at").isNull()).select(
         "group_id", "user_id", "joined_at", F.lit(None).cast("long").alias("k")

@@ -41,51 +41,49 @@ MART_EVENTS_COLUMNS = [
 
 
 def build_mart_events(s: Staged) -> DataFrame:
-    """One wide row per event (times k*k for a venue delivered k times)."""
-    narrow = event_ordinal(s.events).join(
-        members_at_event(s.events, s.memberships).select("event_id", "member_count"), "event_id", "left"
-    )
+    """One wide row per event (times k*k for a venue delivered k times).
+
+    Groups, venues, ordinals and member counts are looked up for the events'
+    keys alone.  Texts and the RSVP summary, which the scan computes, follow in
+    one last join on ``event_id``, so answers are never shuffled.
+    """
     group_dim = s.groups.select("group_id", F.col("lat").alias("group_lat"), F.col("lon").alias("group_lon")).join(
         ef.group_topic_lists(s.topics), "group_id", "left"
     )
-    venues = ef.venue_point_lists(s.venues)
-
-    wide = (
-        s.events.join(group_dim, "group_id", "left")
-        .join(venues, "venue_id", "left")
-        .join(narrow, "event_id", "left")
+    placed = (
+        s.events.select("event_id", "group_id", "venue_id")
+        .join(group_dim, "group_id", "left")
+        .join(ef.venue_point_lists(s.venues), "venue_id", "left")
+        .join(event_ordinal(s.events), "event_id", "left")
+        .join(members_at_event(s.events, s.memberships).select("event_id", "member_count"), "event_id", "left")
     )
-    located = wide.select(
-        "*",
-        F.explode_outer("points").alias("v_loc"),
-    ).select("*", F.explode_outer("points").alias("v_dist"))
-
-    summary = ef.rsvp_summary_columns(F.col("rsvps"), F.col("created_at"), F.col("rsvp_limit"))
-    out = located.select(
+    details = s.events.select(
         "event_id",
         "name",
         "created_at",
         "start_time",
         "description",
-        "group_id",
-        "group_lat",
-        "group_lon",
-        "venue_id",
-        F.col("v_loc.lat").alias("venue_lat"),
-        F.col("v_loc.lon").alias("venue_lon"),
         "status",
-        "member_count",
-        *summary,
-        ef.distance_m(F.col("v_dist.lat"), F.col("v_dist.lon"), F.col("group_lat"), F.col("group_lon")).alias(
-            "group_to_venue_distance_m"
-        ),
+        *ef.rsvp_summary_columns(F.col("rsvps"), F.col("created_at"), F.col("rsvp_limit")),
+        *ef.timing_columns(),
+    )
+    matched = details.join(placed, "event_id").select(
+        "*",
         ef.text_length(F.col("name")).alias("name_length"),
         ef.text_length(F.col("description")).alias("description_length"),
         ef.topic_match_count(F.col("name"), F.col("topic_rows")).alias("name_topic_match"),
         ef.topic_match_count(F.col("description"), F.col("topic_rows")).alias("description_topic_match"),
-        F.coalesce(F.col("nr_of_group_topics"), F.lit(0)).cast("long").alias("nr_of_group_topics"),
-        *ef.timing_columns(),
-        "nth_event_of_the_group",
+    )
+    located = matched.withColumn("v_loc", F.explode_outer("points")).withColumn("v_dist", F.explode_outer("points"))
+    out = located.withColumns(
+        {
+            "venue_lat": F.col("v_loc.lat"),
+            "venue_lon": F.col("v_loc.lon"),
+            "group_to_venue_distance_m": ef.distance_m(
+                F.col("v_dist.lat"), F.col("v_dist.lon"), F.col("group_lat"), F.col("group_lon")
+            ),
+            "nr_of_group_topics": F.coalesce(F.col("nr_of_group_topics"), F.lit(0)).cast("long"),
+        }
     )
     ratios = out.select(
         "*",

@@ -14,6 +14,7 @@ from gatherscope.functions import month_start, weekday_name, whole_hours_between
 from gatherscope.operators.engagement import event_answers
 from gatherscope.operators.event_features import POSITIVE_RESPONSES
 from gatherscope.operators.overlap import membership_edges, pairs_within
+from gatherscope.operators.running import running_totals
 from gatherscope.plans.staging import Staged
 
 # Days after a first join within which a positive answer counts as retained.
@@ -245,6 +246,93 @@ def venue_usage(s: Staged) -> DataFrame:
     )
 
 
+def venue_capacity_pressure(s: Staged) -> DataFrame:
+    """Per venue with an RSVP limit above 0: its largest limit, its events, and those with more yes answers than that.
+
+    Events are first counted per venue and number of yes answers, so a busy venue is a few rows.
+    """
+    counts = (
+        s.events.where(F.col("venue_id").isNotNull())
+        .select("venue_id", "rsvp_limit", _answers_where(lambda resp: resp == "yes").alias("yes"))
+        .groupBy("venue_id", "yes")
+        .agg(F.count("*").alias("n"), F.max("rsvp_limit").alias("limit"))
+    )
+    compared = counts.withColumn("largest_limit", F.max("limit").over(Window.partitionBy("venue_id")))
+    over = F.when(F.col("yes") > F.col("largest_limit"), F.col("n")).otherwise(0)
+    per_venue = (
+        compared.where(F.col("largest_limit") > 0)
+        .groupBy("venue_id")
+        .agg(
+            F.max("largest_limit").cast("long").alias("largest_limit"),
+            F.sum("n").cast("long").alias("event_count"),
+            F.sum(over).cast("long").alias("events_over"),
+        )
+    )
+    return per_venue.join(s.venues.select("venue_id"), "venue_id", "left_semi")
+
+
+def venue_double_bookings(s: Staged) -> DataFrame:
+    """Events whose venue is taken by other groups' events at an overlapping time, with their number.
+
+    No event is paired with another.  On a venue's timeline of starts and ends, an
+    event overlaps all that started before its end, but for those that ended by
+    its start.  The same count within its own group is taken off.
+    """
+    booking = ["venue_id", "group_id", "name", "start_time", "end_time"]
+    end = F.timestamp_millis(F.unix_millis("start_time") + F.col("duration_seconds"))
+    booked = (
+        s.events.where(~F.col("status").eqNullSafe("cancelled") & (F.col("duration_seconds") > 0))
+        .where(F.col("venue_id").isNotNull() & F.col("group_id").isNotNull() & F.col("start_time").isNotNull())
+        .select("venue_id", "group_id", "name", "start_time", end.alias("end_time"))
+        .distinct()
+    )
+    moments = F.array(
+        F.struct(F.col("end_time").alias("t"), F.lit(0).alias("starts")),
+        F.struct(F.col("start_time").alias("t"), F.lit(1).alias("starts")),
+    )
+    timeline = booked.select(*booking, F.inline(moments))
+    order = ["t", "starts", "group_id", "name", "start_time", "end_time"]
+    ends = 1 - F.col("starts")
+    at_venue = running_totals(timeline, ["venue_id"], order, {"started": "starts", "ended": ends})
+    both = running_totals(at_venue, ["venue_id", "group_id"], order, {"own_started": "starts", "own_ended": ends})
+    others = F.when(F.col("starts") == 0, F.col("started") - F.col("own_started")).otherwise(
+        F.col("own_ended") - F.col("ended")
+    )
+    return both.groupBy(*booking).agg(F.sum(others).cast("long").alias("conflicts")).where("conflicts > 0")
+
+
+def daily_active_users(s: Staged) -> DataFrame:
+    """Per day with answers: users who answered on it, and in the 7 and 30 days ending with it.
+
+    A user counts from an active day until the next one, or until the period has
+    passed.  Adding up these comings and goings needs no copy of a user per day.
+    """
+    answered = F.col("user_id").isNotNull() & F.col("responded_at").isNotNull() & F.col("response").isNotNull()
+    days = s.responses.where(answered).select("user_id", F.to_date("responded_at").alias("day")).distinct()
+    active = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
+
+    def change(day: Column, daily: int, weekly: int, monthly: int) -> Column:
+        return F.struct(
+            day.alias("day"), F.lit(daily).alias("daily"), F.lit(weekly).alias("weekly"), F.lit(monthly).alias("monthly")
+        )
+
+    changes = F.array(
+        change(F.col("day"), 1, 1, 1),
+        change(F.least(F.date_add("day", 7), "next_day"), 0, -1, 0),
+        change(F.least(F.date_add("day", 30), "next_day"), 0, 0, -1),
+    )
+    per_day = active.select(F.inline(changes)).groupBy("day").agg(
+        *[F.sum(period).cast("long").alias(period) for period in ("daily", "weekly", "monthly")]
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "day",
+        F.col("daily").alias("daily_users"),
+        F.sum("weekly").over(so_far).alias("weekly_users"),
+        F.sum("monthly").over(so_far).alias("monthly_users"),
+    ).where("daily_users > 0")
+
+
 def city_activity(s: Staged) -> DataFrame:
     cities = s.groups.where(F.col("city").isNotNull()).select("group_id", "city")
     per_group = (

@@ -251,6 +251,18 @@ def venue_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.venue_usage(_staged(spark, source_dir))
 
 
+def venue_capacity_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.venue_capacity_pressure(_staged(spark, source_dir))
+
+
+def venue_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.venue_double_bookings(_staged(spark, source_dir))
+
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_active_users(_staged(spark, source_dir))
+
+
 def city_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.city_activity(_staged(spark, source_dir))
 

@@ -1,7 +1,10 @@
 """Laws that tie the marts together, and plan shapes that must hold at any scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from gatherscope.operators.overlap import pairs_within
 from gatherscope.plans import marts
 from gatherscope.plans.staging import load_staged
 
@@ -61,3 +64,28 @@ def test_mart_plans_stay_on_the_jvm_without_products(spark, sf_small):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert not any(op in text for op in FORBIDDEN), text[:2000]
+
+
+def test_event_mart_never_shuffles_answers(spark, sf_small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        execution = marts.build_mart_events(load_staged(spark, sf_small))._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        nodes = execution.explainString(mode).split("\n\n")
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = [node for node in nodes if re.search(r"^\(\d+\) Exchange", node, re.M)]
+    assert len(shuffles) > 3 and not [node for node in shuffles if re.search(r"\brsvps#", node)]
+    assert sum(bool(re.search(r"\bdescription#", node)) for node in shuffles) <= 1
+
+
+def test_pairs_of_long_arrays_are_made_in_blocks(spark):
+    arrays = [list(range(2_000)), [3, 1, 2], [5], []]
+    rows = spark.createDataFrame([(a,) for a in arrays], "items array<long>")
+    pairs = pairs_within(rows, "items", "a", "b", block=300)
+    assert pairs.count() == 2_000 * 1_999 // 2 + 3
+    assert pairs.distinct().count() == 2_000 * 1_999 // 2 and pairs.where("a >= b").count() == 0
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2_000 * 1_999 // 4

@@ -2,13 +2,14 @@
 
 import datetime as dt
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatherscope.operators.numbering import number_rows_by_position
-from gatherscope.operators.running import row_number_within, running_total
+from gatherscope.operators.running import _split_table, row_number_within, running_total
 
 
 def _rows():
@@ -60,3 +61,13 @@ def test_several_weights_share_one_pass(table, chunk_rows):
     window = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(Window.unboundedPreceding, 0)
     want = table.withColumn("a", F.sum("w").over(window)).withColumn("b", F.count("*").over(window))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_rows_tied_on_the_first_column_are_split(spark):
+    instant = dt.datetime(2024, 1, 1)
+    tied = spark.createDataFrame([("hot", i, instant, i % 3) for i in range(400)], "k string, id long, t timestamp, w long")
+    splits = _split_table(tied, ["k"], ["t", "id"], 50, 17).first()["_splits"]
+    assert len(splits) == 7 and len({s.id for s in splits}) == 7
+    got = running_total(tied, ["k"], ["t", "id"], "w", "rt", chunk_rows=50)
+    totals = list(accumulate(i % 3 for i in range(400)))
+    assert {r.id: r.rt for r in got.collect()} == dict(enumerate(totals))
