@@ -2,10 +2,11 @@
 
 Every vector keeps a short list of its nearest neighbours.  Lists start from
 random projections and improve by joining neighbours of neighbours: vectors that
-meet in the list of a third are compared with each other.  An audit compares some
+meet in the list of a third are compared with each other.  Lists are short and only
+guide the search: whatever is compared and linked is noted as connected, also where
+lists are full of closer vectors.  An audit compares some
 vectors with all others and asks for further rounds while links are missing.
-Where a list is full of links it is saturated, and the vector may have more: its list is
-enlarged to its whole group of linked vectors, which is compared in blocks.
+In the end, the vectors of each connected group are compared in blocks to count their links.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BITS = 30
 BLOCK = 256
 AUDITED = 200
 LEAST_RECALL = 0.98
+#: A row without a cosine says that the two are connected by links.
 PAIRS = "vec_id long, neighbour long, cosine double"
 
 
@@ -49,8 +51,26 @@ def usable(vectors: DataFrame) -> DataFrame:
     return found.select("vec_id", part.alias("part"), "embedding").dropDuplicates(["vec_id"])
 
 
-def nearest_in_block(block: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The ``size`` nearest vectors of the block for each of its vectors, where they beat its list so far (``worst``)."""
+def connected_in_block(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Each id that is connected to a smaller one over the links in the matrix ``linked``, with the smallest such id."""
+    free, pairs = linked.any(axis=1), []
+    for first in np.argsort(ids):
+        if free[first]:
+            free[first] = False
+            reached = [first]
+            for at in reached:
+                new = np.flatnonzero(linked[at] & free)
+                free[new] = False
+                reached.extend(new)
+            pairs.extend((ids[at], ids[first]) for at in reached[1:])
+    return pairs
+
+
+def nearest_in_block(block: pd.DataFrame, size: int, threshold: float) -> pd.DataFrame:
+    """The ``size`` nearest vectors of the block for each of its vectors, where they beat its list so far (``worst``).
+
+    Rows without a cosine follow, for all vectors that links in the block connect.
+    """
     if len(block) < 2:
         return pd.DataFrame({"vec_id": [], "neighbour": [], "cosine": []})
     ids, units = block["vec_id"].to_numpy(), _units(block["embedding"])
@@ -60,17 +80,22 @@ def nearest_in_block(block: pd.DataFrame, size: int) -> pd.DataFrame:
     best = np.argpartition(-cosines, size - 1, axis=1)[:, :size]
     found = np.take_along_axis(cosines, best, axis=1)
     good = found > block["worst"].to_numpy()[:, None]
-    return pd.DataFrame({"vec_id": np.repeat(ids, good.sum(axis=1)), "neighbour": ids[best[good]], "cosine": found[good]})
+    near = pd.DataFrame({"vec_id": np.repeat(ids, good.sum(axis=1)), "neighbour": ids[best[good]], "cosine": found[good]})
+    pairs = connected_in_block(ids, cosines >= threshold)
+    if not pairs:
+        return near
+    members, firsts = np.array(pairs).T
+    return pd.concat([near, pd.DataFrame({"vec_id": members, "neighbour": firsts, "cosine": np.nan})])
 
 
-def _in_blocks(rows: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     """Compare the vectors that share a ``meeting``; large meetings are first split at random into blocks."""
     large = rows.groupBy("meeting").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
     split = rows.join(large, "meeting", "left").select(
         F.xxhash64("meeting", F.pmod(F.xxhash64("vec_id", "meeting"), F.coalesce("blocks", F.lit(1)))).alias("meeting"), "vec_id", "worst"
     )
     full = split.join(vectors.select("vec_id", "embedding"), "vec_id").repartition("meeting").sortWithinPartitions("meeting")
-    return full.mapInPandas(per_group(lambda block: nearest_in_block(block, size), "meeting"), PAIRS)
+    return full.mapInPandas(per_group(lambda block: nearest_in_block(block, size, threshold), "meeting"), PAIRS)
 
 
 def _projected(vectors: DataFrame, turn: int) -> DataFrame:
@@ -105,11 +130,19 @@ def _neighbours_of_neighbours(lists: DataFrame) -> DataFrame:
 
 
 def _merged(lists: DataFrame | None, found: DataFrame) -> DataFrame:
+    """vec_id, its nearest neighbours (near), and vectors that it is connected to (connected)."""
     if lists is not None:
         found = found.unionByName(lists.select("vec_id", F.explode("near").alias("near")).select("vec_id", "near.neighbour", "near.cosine"))
-    best = found.groupBy("vec_id", "neighbour").agg(F.max("cosine").alias("cosine")).groupBy("vec_id")
-    near = F.slice(F.sort_array(F.collect_list(F.struct("cosine", "neighbour")), asc=False), 1, LIST)
-    return stored(best.agg(near.alias("near")), "neighbour-lists")
+        found = found.unionByName(lists.select("vec_id", F.explode("connected").alias("neighbour"), F.lit(None).cast("double").alias("cosine")))
+    best = found.groupBy("vec_id", "neighbour").agg(
+        F.max("cosine").alias("cosine"), F.bool_or(F.col("cosine").isNull()).alias("connected")
+    )
+    near = F.collect_list(F.when(F.col("cosine").isNotNull(), F.struct("cosine", "neighbour")))
+    merged = best.groupBy("vec_id").agg(
+        F.slice(F.sort_array(near, asc=False), 1, LIST).alias("near"),
+        F.collect_list(F.when(F.col("connected"), F.col("neighbour"))).alias("connected"),
+    )
+    return stored(merged, "neighbour-lists")
 
 
 def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float:
@@ -134,22 +167,27 @@ def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float
 
 
 def _counted_in_blocks(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """vec_id and n_links among all vectors of its component, for the components in ``groups`` (id, component)."""
+    """vec_id and n_links among all vectors of its component, for the components in ``groups`` (id, component).
+
+    Large components are split into blocks, each compared with each; small ones share a block.
+    """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     member = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    shared = F.pmod(F.xxhash64("component"), F.lit(groups.count() // BLOCK + 1))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = member.select("*", every.alias("other"))
+    rows = member.select("*", F.when(F.col("blocks") > 1, F.col("component")).otherwise(shared).alias("place"), every.alias("other"))
     sides = [
-        rows.select(F.xxhash64("component", a, b).alias("meeting"), F.col("id").alias("vec_id"), F.lit(asks).alias("asks"))
+        rows.select(F.xxhash64("place", F.col("blocks") > 1, a, b).alias("block"), "component", F.col("id").alias("vec_id"), F.lit(asks).alias("asks"))
         for a, b, asks in (("own", "other", True), ("other", "own", False))
     ]
 
     def count(block: pd.DataFrame) -> pd.DataFrame:
-        units, asks = _units(block["embedding"]), block["asks"].to_numpy()
-        links = (units[asks] @ units[~asks].T >= threshold).sum(axis=1)
-        return pd.DataFrame({"vec_id": block["vec_id"].to_numpy()[asks], "n": links})
+        units, asks, component = _units(block["embedding"]), block["asks"].to_numpy(), block["component"].to_numpy()
+        links = (units[asks] @ units[~asks].T >= threshold) & (component[asks][:, None] == component[~asks])
+        return pd.DataFrame({"vec_id": block["vec_id"].to_numpy()[asks], "n": links.sum(axis=1)})
 
     full = sides[0].unionByName(sides[1]).join(vectors.select("vec_id", "embedding"), "vec_id")
+    full = full.withColumn("meeting", F.xxhash64("block", F.size("embedding"))).drop("block")
     full = full.repartition("meeting").sortWithinPartitions("meeting")
     counts = full.mapInPandas(per_group(count, "meeting"), "vec_id long, n long")
     return counts.groupBy("vec_id").agg((F.sum("n") - 1).alias("n_links"))
@@ -166,21 +204,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     nodes = sound.select(F.col("vec_id").alias("id"))
     lists, turn, recall = None, 0, 0.0
     while recall < LEAST_RECALL:
-        lists = _merged(lists, _in_blocks(_projected(sound, turn), sound, LIST))
-        lists = _merged(lists, _in_blocks(_neighbours_of_neighbours(lists), sound, LIST // 2))
-        links = lists.select("vec_id", F.explode("near").alias("near")).where(F.col("near.cosine") >= threshold)
-        links = links.select(F.col("vec_id").alias("src"), F.col("near.neighbour").alias("dst"))
+        lists = _merged(lists, _in_blocks(_projected(sound, turn), sound, LIST, threshold))
+        lists = _merged(lists, _in_blocks(_neighbours_of_neighbours(lists), sound, LIST // 2, threshold))
+        links = lists.select(F.col("vec_id").alias("src"), F.explode("connected").alias("dst"))
         ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
         found = connected_components(ends, links)
         components = nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
         recall = _audit(sound, components, threshold)
         turn += 1
-    saturated = lists.where((F.size("near") == LIST) & (F.element_at("near", -1)["cosine"] >= threshold)).select(F.col("vec_id").alias("id"))
-    full = found.join(found.join(saturated, "id").select("component").distinct(), "component", "left_semi")
-    enlarged = _counted_in_blocks(sound, full, threshold)
-    both = links.union(links.select("dst", "src")).distinct()
-    listed = both.join(full.select(F.col("id").alias("src")), "src", "left_anti").groupBy(F.col("src").alias("vec_id")).agg(F.count("*").alias("n_links"))
-    result = found.withColumnRenamed("id", "vec_id").join(listed.unionByName(enlarged), "vec_id")
+    result = found.withColumnRenamed("id", "vec_id").join(_counted_in_blocks(sound, found, threshold), "vec_id")
     return vectors.select("vec_id").join(result, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -42,3 +42,14 @@ def test_links_equal_all_pairs(spark):
     linked = (units @ units.T >= 0.93) & (label[:, None] == label[None, :])
     assert [found[i].n_links for i in range(300)] == (linked.sum(axis=1) - 1).tolist()
     assert found[201].component_id == 200 and all(found[i].n_links == 0 and found[i].kept for i in range(300, 305))
+
+
+def test_groups_of_copies_are_linked_with_each_other(spark):
+    rng = np.random.default_rng(4)
+    base, side, far = np.linalg.qr(rng.standard_normal((16, 3)))[0].T
+    other = 0.95 * base + np.sqrt(1 - 0.95**2) * side
+    points = np.repeat([base, other, far], [15, 15, 700], axis=0) + 1e-4 * rng.standard_normal((730, 16))
+    rows = [(i, [float(x) for x in point], 1) for i, point in enumerate(points)]
+    found = {r.vec_id: r for r in embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert {(found[i].component_id, found[i].n_links) for i in range(30)} == {(0, 29)}
+    assert {(found[i].component_id, found[i].n_links) for i in range(30, 730)} == {(30, 699)}
