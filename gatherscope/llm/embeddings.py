@@ -11,6 +11,7 @@ In the end, the vectors of each connected group are compared in blocks to count
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherscope.llm.near import per_group
-from gatherscope.llm.shared import stored
+from gatherscope.llm.shared import broadcast_if_small, stored
 from gatherscope.operators.graph import connected_components
 
 LIST = 10
-TABLES = 5
 BITS = 30
+#: Chance that two vectors with a cosine right at the threshold meet in one turn of projections.
+MEETING = 0.999
+MAX_BROADCAST_PARTS = 100_000
 BLOCK = 256
 AUDITED = 200
 LEAST_RECALL = 0.98
@@ -98,25 +101,30 @@ def _in_blocks(rows: DataFrame, vectors: DataFrame, size: int, threshold: float)
     return full.mapInPandas(per_group(lambda block: nearest_in_block(block, size, threshold), "meeting"), PAIRS)
 
 
-def _projected(vectors: DataFrame, turn: int) -> DataFrame:
-    """Meetings of vectors that lie on the same sides of random planes, as many planes as leave about a hundred together."""
+def _projected(vectors: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Meetings of vectors that lie on the same sides of random planes, as many planes as leave about a hundred together.
 
-    def sides(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            codes = []
-            for vector in batch:
-                if len(vector) not in planes:
-                    planes[len(vector)] = np.random.default_rng([turn, len(vector)]).standard_normal((TABLES * BITS, len(vector)))
-                side = (planes[len(vector)] @ np.asarray(vector, dtype=np.float64) > 0).reshape(TABLES, BITS)
-                codes.append(side @ (1 << np.arange(BITS)))
-            yield pd.Series(codes)
+    The more planes a part needs, the more tables of them it gets, so that linked vectors meet in one of them with the chance ``MEETING``.
+    """
+
+    def sides(embeddings: pd.Series, tables: pd.Series) -> pd.Series:
+        planes: dict[tuple[int, int], np.ndarray] = {}
+        codes = []
+        for vector, n in zip(embeddings, tables, strict=True):
+            if (len(vector), n) not in planes:
+                planes[len(vector), n] = np.random.default_rng([turn, len(vector)]).standard_normal((n * BITS, len(vector)))
+            side = (planes[len(vector), n] @ np.asarray(vector, dtype=np.float64) > 0).reshape(n, BITS)
+            codes.append(side @ (1 << np.arange(BITS)))
+        return pd.Series(codes)
 
     planes = F.greatest(F.lit(0), F.least(F.lit(BITS), F.ceil(F.log2(F.count("*") / 100)))).cast("int")
-    parts = vectors.groupBy("part").agg(planes.alias("planes"))
-    coded = vectors.select("vec_id", "part", F.posexplode(F.pandas_udf(sides, "array<long>")("embedding")).alias("table", "code"))
+    together = F.pow(F.lit(1 - math.acos(min(threshold, 1.0)) / math.pi), F.col("planes"))
+    tables = F.when(together < 1, F.ceil(math.log(1 - MEETING) / F.log(1 - together))).otherwise(1).cast("int")
+    parts = vectors.groupBy("part").agg(planes.alias("planes")).withColumn("tables", tables)
+    placed = vectors.join(broadcast_if_small(parts, MAX_BROADCAST_PARTS), "part")
+    coded = placed.select("vec_id", "part", "planes", F.posexplode(F.pandas_udf(sides, "array<long>")("embedding", "tables")).alias("table", "code"))
     meeting = F.xxhash64("part", "table", F.expr("code % shiftleft(1L, planes)"), F.lit(turn))
-    return coded.join(parts, "part").select(meeting.alias("meeting"), "vec_id", F.lit(-2.0).alias("worst"))
+    return coded.select(meeting.alias("meeting"), "vec_id", F.lit(-2.0).alias("worst"))
 
 
 def _neighbours_of_neighbours(lists: DataFrame) -> DataFrame:
@@ -145,8 +153,12 @@ def _merged(lists: DataFrame | None, found: DataFrame) -> DataFrame:
     return stored(merged, "neighbour-lists")
 
 
-def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float:
-    """Share of all links of about ``AUDITED`` vectors whose ends are already in one component."""
+def audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float:
+    """Share of the links of about ``AUDITED`` vectors whose ends are already in one component, which is where links are counted.
+
+    It is averaged over each vector's links, then over the vectors of a component, and then over components, so that a large group
+    does not hide what small ones lack.
+    """
     share = AUDITED / max(vectors.count(), 1)
     queries = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share * (1 << 30)).limit(4 * AUDITED).toPandas()
     groups = {key: (rows["vec_id"].to_numpy(), _units(rows["embedding"])) for key, rows in queries.groupby("part")}
@@ -162,7 +174,8 @@ def _audit(vectors: DataFrame, components: DataFrame, threshold: float) -> float
     true = vectors.mapInPandas(compare, "vec_id long, query long").where("vec_id != query")
     true = true.join(components.withColumnRenamed("id", "vec_id"), "vec_id")
     true = true.join(components.select(F.col("id").alias("query"), F.col("component").alias("other")), "query")
-    recall = true.agg(F.avg((F.col("component") == F.col("other")).cast("double"))).first()[0]
+    of_vector = true.groupBy("query", "other").agg(F.avg((F.col("component") == F.col("other")).cast("double")).alias("recall"))
+    recall = of_vector.groupBy("other").agg(F.avg("recall").alias("recall")).agg(F.avg("recall")).first()[0]
     return 1.0 if recall is None else recall
 
 
@@ -204,13 +217,13 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     nodes = sound.select(F.col("vec_id").alias("id"))
     lists, turn, recall = None, 0, 0.0
     while recall < LEAST_RECALL:
-        lists = _merged(lists, _in_blocks(_projected(sound, turn), sound, LIST, threshold))
+        lists = _merged(lists, _in_blocks(_projected(sound, turn, threshold), sound, LIST, threshold))
         lists = _merged(lists, _in_blocks(_neighbours_of_neighbours(lists), sound, LIST // 2, threshold))
         links = lists.select(F.col("vec_id").alias("src"), F.explode("connected").alias("dst"))
         ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
         found = connected_components(ends, links)
         components = nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-        recall = _audit(sound, components, threshold)
+        recall = audit(sound, components, threshold)
         turn += 1
     result = found.withColumnRenamed("id", "vec_id").join(_counted_in_blocks(sound, found, threshold), "vec_id")
     return vectors.select("vec_id").join(result, "vec_id", "left").select(

@@ -53,3 +53,26 @@ def test_groups_of_copies_are_linked_with_each_other(spark):
     found = {r.vec_id: r for r in embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert {(found[i].component_id, found[i].n_links) for i in range(30)} == {(0, 29)}
     assert {(found[i].component_id, found[i].n_links) for i in range(30, 730)} == {(30, 699)}
+
+
+def test_audit_sees_small_groups_beside_a_large_one(spark):
+    axes = np.eye(16)
+    points = np.concatenate([np.repeat(axes[:1], 100, axis=0), np.repeat(axes[1:11], 2, axis=0)])
+    rows = [(i, [float(x) for x in point], 1) for i, point in enumerate(points)]
+    vectors = embeddings.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    components = spark.createDataFrame([(i, 0 if i < 100 else i) for i in range(120)], "id long, component long")
+    assert embeddings.audit(vectors, components, 0.93) < 0.1
+
+
+def test_lone_pairs_meet_among_many_vectors(spark):
+    rng = np.random.default_rng(6)
+    points = rng.standard_normal((12_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside = rng.standard_normal((600, 32))
+    aside -= (aside * points[:600]).sum(axis=1, keepdims=True) * points[:600]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    points[600:1200] = 0.935 * points[:600] + np.sqrt(1 - 0.935**2) * aside
+    rows = [(i, [float(x) for x in point], 1) for i, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in embeddings.link_vectors(vectors).where("vec_id < 1200").collect()}
+    assert sum(found[i] == found[i + 600] for i in range(600)) >= 598
