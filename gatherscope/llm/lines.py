@@ -98,7 +98,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
 
 
 def dedupe_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8) -> DataFrame:
-    """``docs`` without recurring lines, and without the documents that had nothing else."""
+    """``docs`` without recurring lines, and without the documents that hold nothing but blank lines after that."""
     marked = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    cleaned = drop_recurring_lines(marked, min_words, fit).where("n_left > 0 or n_dropped = 0")
+    cleaned = drop_recurring_lines(marked, min_words, fit).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])

@@ -108,6 +108,12 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert sorted(r.doc_id for r in lines.dedupe_lines(rows).collect()) == [0, 1, 3, 4, 5]
 
 
+def test_documents_with_short_lines_of_their_own_stay(spark):
+    notice = "this notice stands above every list"
+    rows = spark.createDataFrame([(0, f"{notice}\neggs"), (1, f"{notice}\nmilk\n"), (2, f"{notice}\n \n")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.dedupe_lines(rows).collect()} == {0: f"{notice}\neggs", 1: "milk\n"}
+
+
 def test_secrets_are_scanned_once(spark):
     # Credentials made up for this test.
     texts = ['é password = "abc123XYZ" token=ab', "AKIA" + "Q" * 16 + " " + "0a" * 12, None, 'é password = "abc123XYZ" token=ab']
