@@ -2,8 +2,8 @@
 
 The tree has a fixed depth: a line goes first by its number of words and then by
 its leading words to a leaf.  Words that hold a digit are variable fields from
-the start.  Within a leaf, positions where most lines agree form the template, and all
-others are variable too; lines that fit it closely belong to it.  The first document
+the start.  A leaf has as many templates as its lines need: in the order of their first documents,
+each line that fits no earlier template closely becomes one.  The first document
 that holds a template keeps its lines, and all later ones lose theirs.
 """
 
@@ -37,21 +37,68 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return plain.select("doc_id", "text_key", "at", leaf.alias("leaf"), F.xxhash64("line").alias("template"), "line")
 
 
+def _segments(variants: DataFrame, fit: float) -> DataFrame:
+    """(template, rank, key): each line under the parts of its words, one part more than it may have differing words.
+
+    Two lines that fit each other have at least one part in common.
+    """
+    size = F.size("words")
+    spare = (size - F.ceil(fit * size)).cast("int")
+
+    def part(at: Column) -> Column:
+        begin, end = ((F.floor((at + more) * size / (spare + 1))).cast("int") for more in (0, 1))
+        return F.xxhash64("leaf", at, F.slice("words", begin + 1, end - begin))
+
+    return variants.where(spare > 0).select("template", "rank", F.explode(F.transform(F.sequence(F.lit(0), spare), part)).alias("key"))
+
+
+def _fitting(pairs: DataFrame, variants: DataFrame, fit: float) -> DataFrame:
+    """Those (template, rank, first) whose line fits the line of rank ``first``."""
+    words = variants.select("template", "words")
+    firsts = variants.select(F.col("rank").alias("first"), F.col("words").alias("others"))
+    agreeing = F.size(F.filter(F.zip_with("words", "others", lambda a, b: a == b), lambda same: same))
+    return pairs.distinct().join(words, "template").join(firsts, "first").where(agreeing >= F.ceil(fit * F.size("words"))).select("template", "rank", "first")
+
+
+def _shared(posted: DataFrame) -> DataFrame:
+    several = posted.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    return stored(posted.join(several, "key").select("template", "rank", "key"), "line-parts")
+
+
 def _fitted(lines: DataFrame, templates: DataFrame, fit: float) -> DataFrame:
-    """template and leaf of lines that differ from others but fit the common template of their leaf."""
+    """template, leaf and keeper of lines that differ from an earlier template of their leaf but fit it; keeper is its first document.
+
+    A line that is the first under all its keys is a template, and takes the lines that fit it.  This is repeated with the others.
+    Once that settles few of them, they are compared in pairs, and each fitting pair becomes a key.
+    """
     busy = templates.groupBy("leaf").agg(F.count("*").alias("variants")).where("variants > 1").select("leaf")
-    carriers = templates.join(busy, "leaf").select("leaf", "template", F.col("first_doc").alias("doc_id"), "n")
+    carriers = templates.join(busy, "leaf").select("leaf", "template", F.col("first_doc").alias("doc_id"))
+    words = F.split("line", " ")
     variants = (
         lines.join(broadcast_if_small(carriers, MAX_BROADCAST_LINES), ["leaf", "template", "doc_id"])
         .dropDuplicates(["leaf", "template"])
-        .select("leaf", "template", "n", F.split("line", " ").alias("words"))
+        .select("leaf", "template", F.struct("doc_id", "template").alias("rank"), F.slice(words, LEADING + 1, F.size(words)).alias("words"))
     )
     variants = stored(variants, "line-variants")
-    votes = variants.select("leaf", "n", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word")
-    common = votes.agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
-    common = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("common"))
-    agreeing = F.size(F.filter(F.zip_with("words", "common.word", lambda a, b: a == b), lambda same: same))
-    return variants.join(common, "leaf").where(agreeing >= fit * F.size("words")).select("leaf", "template")
+    taken = variants.select("template", "rank", F.col("rank").alias("first")).limit(0)
+    left, paired = _shared(_segments(variants, fit)), False
+    n_left = left.count()
+    while n_left:
+        ranked = left.join(left.groupBy("key").agg(F.min("rank").alias("first")), "key")
+        starts = ranked.groupBy("rank").agg(F.bool_and(F.col("rank") == F.col("first")).alias("starts")).where("starts").select("rank")
+        later = ranked.where("rank != first").select("template", "rank", "first")
+        found = _fitting(later.join(starts.withColumnRenamed("rank", "first"), "first", "left_semi"), variants, fit)
+        found = stored(found.groupBy("template", "rank").agg(F.min("first").alias("first")), "fitted-lines")
+        taken = taken.unionByName(found)
+        left = _shared(left.join(starts.unionByName(found.select("rank")), "rank", "left_anti"))
+        before, n_left = n_left, left.count()
+        if n_left > before / 2 and not paired:
+            pairs = left.join(left.select("key", F.col("rank").alias("first")), "key").where("first < rank").select("template", "rank", "first")
+            pairs = _fitting(pairs, variants, fit).withColumn("key", F.xxhash64("rank", "first"))
+            ends = pairs.select(F.explode(F.array("rank", "first")).alias("rank"), "key")
+            left, paired = stored(ends.select("rank.template", "rank", "key"), "line-pairs"), True
+            n_left = left.count()
+    return taken.join(variants.select("leaf", "template"), "template").select("leaf", "template", F.col("first.doc_id").alias("keeper"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8) -> DataFrame:
@@ -59,7 +106,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
 
     When several documents hold a template, the one with the smallest doc_id keeps it.
     Lines of fewer than ``min_words`` words always stay, and n_left counts the others that stay.  A line fits a
-    leaf's template when the share ``fit`` of its words agrees.  Only the columns
+    template of its leaf when the share ``fit`` of the words after the leading ones agrees.  Only the columns
     doc_id and text are looked at and all are returned, so ``docs`` must not already have columns of the three new names.
     Rows that repeat a doc_id count as one document.  A null text stays null and has no lines.
     """
@@ -67,14 +114,9 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
     templates = stored(
         lines.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")), "templates"
     )
-    fitted = stored(_fitted(lines, templates, fit), "fitted-lines")
-    grouped = templates.join(fitted.withColumn("fits", F.lit(True)), ["leaf", "template"], "left")
-    of_leaf = grouped.where("fits").groupBy("leaf").agg(F.min("first_doc").alias("leaf_doc"))
-    recurring = (
-        grouped.where("fits or n > 1")
-        .join(of_leaf, "leaf", "left")
-        .select("leaf", "template", F.when(F.col("fits"), F.col("leaf_doc")).otherwise(F.col("first_doc")).alias("keeper"))
-    )
+    fitted = _fitted(lines, templates, fit)
+    grouped = templates.join(fitted.withColumn("fits", F.lit(True)), ["leaf", "template"], "left").where("fits or n > 1")
+    recurring = grouped.select("leaf", "template", F.when(F.col("fits"), F.col("keeper")).otherwise(F.col("first_doc")).alias("keeper"))
     dropped = (
         lines.join(recurring, ["leaf", "template"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))

@@ -108,6 +108,25 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert sorted(r.doc_id for r in lines.dedupe_lines(rows).collect()) == [0, 1, 3, 4, 5]
 
 
+def test_leaves_have_several_templates(spark):
+    rng = random.Random(12)
+    bodies = [words(seed, 12) for seed in range(20, 26)]
+    texts = ["one two three red fox", "one two three red hen"]
+    for _ in range(5):
+        for body in bodies:
+            changed = list(body)
+            changed[rng.randrange(12)] = "".join(rng.choices("xyz", k=9))
+            texts.append(" ".join(["sold", "here", "by", *changed]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in lines.drop_recurring_lines(rows).where("n_dropped = 0").collect()}
+    fits = lambda a, b: sum(x == y for x, y in zip(texts[a].split()[3:], texts[b].split()[3:], strict=True)) >= 10
+    starts = []
+    for i in range(2, len(texts)):
+        if not any(fits(i, start) for start in starts):
+            starts.append(i)
+    assert kept == {0, 1, *starts}
+
+
 def test_documents_with_short_lines_of_their_own_stay(spark):
     notice = "this notice stands above every list"
     rows = spark.createDataFrame([(0, f"{notice}\neggs"), (1, f"{notice}\nmilk\n"), (2, f"{notice}\n \n")], "doc_id long, text string")
