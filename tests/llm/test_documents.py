@@ -52,6 +52,13 @@ def test_near_duplicates_form_groups(docs):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_a_repeated_id_are_judged_by_their_texts(spark):
+    copied, own, other = (" ".join(words(seed, 80)) for seed in (30, 31, 32))
+    rows = [(1, copied), (2, f"{copied} more"), (2, own), (3, other), (3, other), (None, copied)]
+    kept = near.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, copied), (1, copied), (2, own), (3, other)])
+
+
 def test_large_group_of_near_copies_is_linked_as_by_all_pairs(spark):
     base, rng = words(5, 60), random.Random(6)
     texts = [" ".join("edit" + str(rng.random()) if rng.random() < 0.02 else w for w in base) for _ in range(150)]
