@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatherscope.llm import archives, contamination, credentials, embeddings, languages, lines, mixing, near, quality, tokens
+from gatherscope.llm import archives, contamination, credentials, embeddings, languages, lines, mixing, near, phrases, quality, repeats, tokens
 from gatherscope.session import scratch_path
 
 
@@ -93,3 +93,14 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links of every vector to others of its label and nearly its direction, and the group they form."""
     return embeddings.link_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    kept = F.sha2("kept", 256).alias("kept_sha256")
+    return repeats.remove_repeats(_table(spark, source_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", kept)

@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatherscope.session import scratch_path
 
 BATCH_ROWS = 256
+#: Bits of a sieve; at 8 MB it can go to every task, whatever it was made from.
+SIEVE_BITS = 1 << 26
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder that all executors share, and return the written copy.
 
     Later steps then start from files instead of recomputing ``df``, also when
     executors are lost.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -49,3 +53,39 @@ def one_row_batches(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def sieve(keys: DataFrame) -> np.ndarray:
+    """A bit map of fixed size that holds the column ``key`` (long) of ``keys``.
+
+    ``passes`` lets all of these keys through, and others by chance, the more the fuller the map is.
+    """
+    at = F.col("key").bitwiseAND(SIEVE_BITS - 1)
+    bit = F.expr(f"shiftleft(1L, cast(key & {SIEVE_BITS - 1} & 63 as int))")
+    filled = keys.groupBy(F.shiftright(at, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    places = np.zeros(SIEVE_BITS // 64, dtype=np.int64)
+    places[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return places.view(np.uint64)
+
+
+def passes(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` (uint64) may be among those that the sieve was made from."""
+    at = keys & np.uint64(SIEVE_BITS - 1)
+    return (places[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def gathered(batches: Iterator[pd.DataFrame], rows: int, key: str | None = None) -> Iterator[pd.DataFrame]:
+    """The same rows in fewer batches of at least ``rows`` rows; with ``key``, rows that follow each other with an equal key stay together."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if held and sum(map(len, held)) >= rows:
+            keys = batch[key].to_numpy() if key else None
+            same = 0 if key is None else int(np.argmax(np.append(keys != held[-1][key].iloc[-1], True)))
+            held.append(batch.iloc[:same])
+            if same == len(batch):
+                continue
+            yield pd.concat(held, ignore_index=True)
+            held, batch = [], batch.iloc[same:]
+        held.append(batch)
+    if held:
+        yield pd.concat(held, ignore_index=True)
