@@ -13,16 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatherscope.llm.shared import gathered, passes, sieve, stored, use_small_batches
+from gatherscope.llm.shared import broadcast_if_small, gathered, passes, sieve, stored, use_small_batches
 
 LENGTH = 50
 ANCHOR = 16
 #: Strings in one stretch; more in a row with one anchor, as in periodic text, are cut into several stretches.
 MOST_STRINGS = 64
 STRETCHES_AT_ONCE = 30_000
+MAX_BROADCAST_TEXTS = 500_000
 #: Ends a stretch in an index; no UTF-8 text contains this byte.
 END = b"\xff"
 PADDING = 256
@@ -147,12 +149,12 @@ class RunIndex:
 def marks(stretches: pd.DataFrame, length: int = LENGTH) -> pd.Series:
     """For each stretch, the parts [from, to, from, to, ...] that documents before its own hold too.
 
-    Rows are key, stretch and first_doc.  Only stretches of one key can hold equal strings.
+    Rows are key, part (the text) and first_doc.  Only stretches of one key can hold equal strings.
     """
     found = [np.zeros(0, np.int32)] * len(stretches)
     varied = np.flatnonzero(stretches["key"].duplicated(keep=False))
     if len(varied):
-        texts, docs = [bytes(text) for text in stretches["stretch"].iloc[varied]], stretches["first_doc"].to_numpy()[varied]
+        texts, docs = [bytes(text) for text in stretches["part"].iloc[varied]], stretches["first_doc"].to_numpy()[varied]
         index = RunIndex(texts, docs, length)
         later = np.flatnonzero(docs > stretches.iloc[varied].groupby("key")["first_doc"].transform("min").to_numpy())
         earlier = np.zeros((len(later), length + MOST_STRINGS), dtype=bool)
@@ -176,57 +178,79 @@ def cut(data: bytes, spans: np.ndarray) -> tuple[int, int, bytes]:
     return int((ends - begins).sum()), len(begins), kept
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept for every row of ``docs`` (doc_id long, text).
+def _stretches(docs: DataFrame, keys: np.ndarray, length: int, with_text: bool) -> DataFrame:
+    """The stretches of ``docs`` whose anchors pass the sieve ``keys``: where they are, a hash of each, and its text if asked for."""
+
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
+                data = text.encode()
+                found, starts, strings = anchors(data, length)
+                at = np.flatnonzero(passes(keys, found))
+                ends = (starts + strings + length - 1)[at].tolist()
+                for key, start, end in zip(found[at].view(np.int64).tolist(), starts[at].tolist(), ends, strict=True):
+                    part = data[start:end]
+                    stretch = xxhash.xxh3_64_intdigest(part) - (1 << 63)
+                    rows.append((doc_id, text_key, start, end, key, stretch, *([part] if with_text else [])))
+            yield pd.DataFrame(rows, columns=names)
+
+    schema = "doc_id long, text_key int, start int, end int, key long, stretch long" + (", part binary" if with_text else "")
+    names = [column.split()[0] for column in schema.split(", ")]
+    return docs.mapInPandas(around, schema)
 
-    A byte of the text, as UTF-8, is removed when a string of ``length`` bytes (at least 24) around it also stands in a document with a smaller
-    doc_id.  All is judged on the texts as they are, so an earlier copy counts even if it is removed itself.  n_spans counts the
-    unbroken parts removed, and ``kept`` holds the remaining bytes, in which a letter can be cut.  A null text counts as empty.  Rows that repeat a
-    doc_id never lose text to each other, and rows without one neither lose text nor cause others to.  Other columns are not looked at.
-    """
-    use_small_batches(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    compared = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+
+def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """A sieve of the anchors that several documents hold."""
 
     def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = [np.unique(anchors(text.encode(), length)[0]) for text in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in keys])
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "doc_id": ids})
+            # Five bytes tell anchors apart well enough here, and make fewer bytes to shuffle.
+            yield pd.DataFrame({"key": (np.concatenate(keys) & np.uint64((1 << 40) - 1)).view(np.int64), "doc_id": ids})
 
-    held = compared.select("doc_id", "text").mapInPandas(holders, "key long, doc_id long")
-    several = held.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = sieve(several)
+    held = docs.select("doc_id", "text").mapInPandas(holders, "key long, doc_id long")
+    return sieve(held.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
 
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
-                data = text.encode()
-                keys, starts, strings = anchors(data, length)
-                at = np.flatnonzero(passes(shared, keys))
-                ends = (starts + strings + length - 1)[at].tolist()
-                for key, start, end in zip(keys[at].view(np.int64).tolist(), starts[at].tolist(), ends, strict=True):
-                    rows.append((doc_id, text_key, start, key, data[start:end]))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "at", "key", "stretch"])
 
-    found = compared.mapInPandas(around, "doc_id long, text_key long, at int, key long, stretch binary")
-    found = stored(found, "stretches", "zstd")
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans and kept for every row of ``docs`` (doc_id long, text).
+
+    A byte of the text, as UTF-8, is removed when a string of ``length`` bytes (at least 24) around it also stands in a document with a smaller
+    doc_id.  All is judged on the texts as they are, so an earlier copy counts even if it is removed itself.  n_spans counts the
+    unbroken parts removed, and ``kept`` holds the remaining bytes, in which a letter can be cut.  A null text counts as empty.  Rows that repeat a
+    doc_id never lose text to each other, and rows without one neither lose text nor cause others to.  Other columns are not looked at.
+    """
+    use_small_batches(docs.sparkSession)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select("*", F.hash("text").alias("text_key"), F.octet_length("text").cast("long").alias("n_bytes"))
+    long = (F.col("n_bytes") >= length) & F.col("doc_id").isNotNull()
+
+    # Whole copies of an earlier document lose everything, and have no string that the first one lacks.
+    digest = F.sha2("text", 256).alias("digest")
+    copied = rows.where(long).select("doc_id", digest).groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    copied = stored(copied.where("first_doc < last_doc").select("digest", "first_doc"), "copied-texts")
+    rows = rows.withColumn("digest", digest).join(broadcast_if_small(copied, MAX_BROADCAST_TEXTS), "digest", "left").drop("digest")
+    is_copy = F.coalesce(F.col("doc_id") > F.col("first_doc"), F.lit(False))
+    compared = rows.where(long & ~is_copy).select("doc_id", "text_key", "text")
+
+    places = _stretches(compared, _shared_anchors(compared, length), length, with_text=False)
+    firsts = stored(places.groupBy("key", "stretch").agg(F.min("doc_id").alias("first_doc")), "stretches")
+    varied = sieve(firsts.groupBy("key").agg(F.count("*").alias("stretches")).where("stretches > 1"))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in gathered(batches, STRETCHES_AT_ONCE, "key"):
-            yield batch[["key", "stretch", "first_doc"]].assign(marks=marks(batch, length))
+            found = batch[["key", "stretch"]].assign(marks=marks(batch, length))
+            yield found[found["marks"].str.len() > 0]
 
-    distinct = found.groupBy("key", "stretch").agg(F.min("doc_id").alias("first_doc"))
-    marked = distinct.repartition("key").sortWithinPartitions("key")
-    marked = marked.mapInPandas(mark, "key long, stretch binary, first_doc long, marks array<int>")
-    marked = stored(marked.select("key", F.xxhash64("stretch").alias("stretch"), "first_doc", "marks"), "marked-stretches")
+    texts = _stretches(compared, varied, length, with_text=True).groupBy("key", "stretch", "part").agg(F.min("doc_id").alias("first_doc"))
+    marked = texts.repartition("key").sortWithinPartitions("key").mapInPandas(mark, "key long, stretch long, marks array<int>")
+    firsts = stored(firsts.join(marked, ["key", "stretch"], "left"), "marked-stretches")
 
-    places = found.select("doc_id", "text_key", "at", "key", F.octet_length("stretch").alias("size"), F.xxhash64("stretch").alias("stretch"))
-    ends = F.when(F.col("doc_id") > F.col("first_doc"), F.array(F.lit(0), F.col("size"))).otherwise(F.col("marks"))
-    removed = places.join(marked, ["key", "stretch"]).select("doc_id", "text_key", "at", ends.alias("ends")).where(F.size("ends") > 0)
-    moved = F.transform("ends", lambda end: end + F.col("at"))
-    spans = removed.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set(moved)).alias("spans"))
+    ends = F.when(F.col("doc_id") > F.col("first_doc"), F.array("start", "end")).otherwise(F.transform("marks", lambda end: end + F.col("start")))
+    removed = places.join(firsts, ["key", "stretch"]).select("doc_id", "text_key", ends.alias("ends")).where(F.size("ends") > 0)
+    spans = removed.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set("ends")).alias("spans"))
 
     def taken(texts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         results = []
@@ -236,10 +260,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(results, columns=["n_removed", "n_spans", "kept"])
 
     rest = F.pandas_udf(taken, "n_removed long, n_spans long, kept binary")
-    joined = rows.join(spans, ["doc_id", "text_key"], "left")
-    whole = joined.where("spans is null").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-        F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"),
+    joined = rows.where(~is_copy).join(spans, ["doc_id", "text_key"], "left")
+    nothing = F.lit(0).cast("long")
+    whole = joined.where("spans is null").select("doc_id", "n_bytes", nothing.alias("n_removed"), nothing.alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
+    shortened = joined.where("spans is not null").select("doc_id", "n_bytes", rest("text", "spans").alias("rest")).select("doc_id", "n_bytes", "rest.*")
+    copies = rows.where(is_copy).select(
+        "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.encode(F.lit(""), "UTF-8").alias("kept")
     )
-    shortened = joined.where("spans is not null").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), rest("text", "spans").alias("rest"))
-    return whole.unionByName(shortened.select("doc_id", "n_bytes", "rest.*"))
+    return whole.unionByName(shortened).unionByName(copies)
