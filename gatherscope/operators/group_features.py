@@ -18,10 +18,16 @@ def _zero(c: str) -> Column:
 
 
 def group_event_metrics(groups: DataFrame, events: DataFrame) -> DataFrame:
+    lengths = [text_length(F.col(c)).alias(f"{c}_length") for c in ("name", "description")]
+    return metrics_of_lengths(groups, events.select("group_id", "start_time", *lengths))
+
+
+def metrics_of_lengths(groups: DataFrame, events: DataFrame) -> DataFrame:
+    """The same from (group_id, start_time, name_length, description_length), one row per event."""
     per_group = events.groupBy("group_id").agg(
         F.count("*").alias("event_count"),
-        F.avg(text_length(F.col("name"))).alias("name_avg"),
-        F.avg(text_length(F.col("description"))).alias("description_avg"),
+        F.avg("name_length").alias("name_avg"),
+        F.avg("description_length").alias("description_avg"),
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )

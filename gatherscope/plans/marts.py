@@ -8,7 +8,7 @@ from small per-group and per-venue lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatherscope.operators import event_features as ef
@@ -40,9 +40,11 @@ MART_EVENTS_COLUMNS = [
 ]
 
 
-def build_mart_events(s: Staged) -> DataFrame:
+def build_mart_events(s: Staged, ordinals: DataFrame | None = None) -> DataFrame:
     """One wide row per event (times k*k for a venue delivered k times).
 
+    ``ordinals`` (event_id, nth_event_of_the_group) is needed where ``s`` lacks some of the groups' events.
+
     Groups, venues, ordinals and member counts are looked up for the events'
     keys alone.  Texts and the RSVP summary, which the scan computes, follow in
     one last join on ``event_id``, so answers are never shuffled.
@@ -54,7 +56,7 @@ def build_mart_events(s: Staged) -> DataFrame:
         s.events.select("event_id", "group_id", "venue_id")
         .join(group_dim, "group_id", "left")
         .join(ef.venue_point_lists(s.venues), "venue_id", "left")
-        .join(event_ordinal(s.events), "event_id", "left")
+        .join(event_ordinal(s.events) if ordinals is None else ordinals, "event_id", "left")
         .join(members_at_event(s.events, s.memberships).select("event_id", "member_count"), "event_id", "left")
     )
     details = s.events.select(
@@ -99,7 +101,11 @@ def build_mart_events(s: Staged) -> DataFrame:
 
 
 def build_mart_groups(s: Staged, mart_events: DataFrame) -> DataFrame:
-    metrics = gf.group_event_metrics(s.groups, s.events)
+    # The event mart holds the lengths of the texts; its rows of one event are equal in them.
+    measured = mart_events.groupBy("event_id", "group_id").agg(
+        *[F.any_value(c).alias(c) for c in ("start_time", "name_length", "description_length")]
+    )
+    metrics = gf.metrics_of_lengths(s.groups, measured)
     members = gf.group_member_count(s.groups, s.users)
     early = gf.early_engagement(s.groups, s.memberships, s.events, s.responses)
     topics = gf.group_topic_count(s.groups)
@@ -130,7 +136,7 @@ def build_mart_groups(s: Staged, mart_events: DataFrame) -> DataFrame:
     )
 
 
-def _member_ratios(df: DataFrame) -> list:
+def member_ratios() -> list[Column]:
     return [
         F.try_divide(F.col("response_count").cast("double"), F.col("event_count").cast("double")).alias(
             "response_ratio"
@@ -148,7 +154,7 @@ def build_mart_groups_user_activity(engagement: DataFrame) -> DataFrame:
         "response_count",
         "positive_response_count",
         "event_count",
-        *_member_ratios(engagement),
+        *member_ratios(),
     )
 
 
@@ -165,7 +171,7 @@ def build_mart_user_activity(engagement: DataFrame) -> DataFrame:
         "response_count",
         "positive_response_count",
         "event_count",
-        *_member_ratios(per_user),
+        *member_ratios(),
     )
 
 
@@ -212,14 +218,10 @@ def order_group_similarity(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("group_id").asc_nulls_first(), F.col("shared_users").desc(), F.col("other_group"))
 
 
-def build_mart_topics(s: Staged) -> DataFrame:
-    """Reach of each topic, aggregated per (topic, group) first so nothing is multiplied.
-
-    The NULL topic is a topic of its own; joins on the topic are NULL-safe.
-    """
-    topic_groups = s.topics.select("topics", "group_id").distinct()
-    group_events = s.events.groupBy("group_id").agg(F.count("*").alias("n_events"))
-    per_topic = (
+def topic_event_counts(topic_groups: DataFrame, events: DataFrame) -> DataFrame:
+    """(topics, group_count, events_count) from distinct (topics, group_id)."""
+    group_events = events.groupBy("group_id").agg(F.count("*").alias("n_events"))
+    return (
         topic_groups.join(group_events, "group_id", "left")
         .groupBy("topics")
         .agg(
@@ -227,6 +229,15 @@ def build_mart_topics(s: Staged) -> DataFrame:
             F.coalesce(F.sum("n_events"), F.lit(0)).cast("long").alias("events_count"),
         )
     )
+
+
+def build_mart_topics(s: Staged) -> DataFrame:
+    """Reach of each topic, aggregated per (topic, group) first so nothing is multiplied.
+
+    The NULL topic is a topic of its own; joins on the topic are NULL-safe.
+    """
+    topic_groups = s.topics.select("topics", "group_id").distinct()
+    per_topic = topic_event_counts(topic_groups, s.events)
     topic_users = (
         topic_groups.join(membership_edges(s.users), "group_id", "inner")
         .select("topics", "user_id")

@@ -8,14 +8,17 @@ table write it first and return the stored table read back by name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatherscope.operators import event_features as ef
 from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import approximate, checks, group_graph, learning, marts, pipeline, reports
+from gatherscope.plans import approximate, checks, deliveries, group_graph, learning, marts, pipeline, reports
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import scratch_path, use_utc
 from gatherscope.streaming import jobs as streams
@@ -405,3 +408,17 @@ def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_group_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return pipeline.refresh_group_similarity(spark, source_dir)
+
+
+# Creation time at which the newest delivery of events in an export begins.
+NEWEST_DELIVERY = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def apply_events_delivery(spark: SparkSession, source_dir: str, since: dt.datetime = NEWEST_DELIVERY) -> DataFrame:
+    """Store the marts of the events created before ``since``, then add the others as one delivery."""
+    s = _staged(spark, source_dir)
+    is_new = F.coalesce(F.col("created_at") >= F.lit(since), F.lit(False))
+    delivered = s.events.where(is_new)
+    deliveries.store_event_marts(deliveries.with_events(s, s.events.where(~is_new)), "earlier")
+    deliveries.apply_delivery(spark, s, delivered, f"since-{since:%Y-%m-%d}")
+    return deliveries.delivery_report(spark, s.groups, delivered)
