@@ -18,11 +18,11 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import approximate, checks, deliveries, group_graph, learning, marts, pipeline, reports
+from gatherscope.plans import approximate, checks, cleaning, deliveries, group_graph, learning, marts, pipeline, places, reminders, reports, survival, themes
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import scratch_path, use_utc
 from gatherscope.streaming import jobs as streams
-from gatherscope.sources.raw import read_raw_table
+from gatherscope.sources.raw import RAW_SCHEMAS, read_raw_table
 from gatherscope.sources.tables import materialize_table
 
 
@@ -280,6 +280,30 @@ def top_similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_similar_groups(_shared_members(gf.group_member_count(s.groups, s.users), s.users))
 
 
+def frequent_co_attendees(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reminders.frequent_co_attendees(_staged(spark, source_dir))
+
+
+def upcoming_event_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reminders.upcoming_event_digest(_staged(spark, source_dir))
+
+
+def town_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.town_directory(_staged(spark, source_dir))
+
+
+def nearest_venues(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.nearest_venues(_staged(spark, source_dir))
+
+
+def member_survival_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survival.member_survival_curves(_staged(spark, source_dir))
+
+
+def frequent_topic_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return themes.frequent_topic_sets(_staged(spark, source_dir))
+
+
 def group_churn_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.group_churn_signals(_staged(spark, source_dir))
 
@@ -395,6 +419,10 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.ingest_raw_sources(spark, source_dir)
 
 
+def clean_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.clean_tables(spark, {name: read_raw_table(spark, source_dir, name) for name in RAW_SCHEMAS})
+
+
 def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return pipeline.publish_staging_views(spark, source_dir)
