@@ -125,5 +125,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     bad = contamination(docs, benchmark, window, min_share).where("contaminated").select(
         F.struct(F.col("doc_id").alias("doc"), F.col("text_key").alias("key")).alias("bad")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("bad.doc")) & (F.xxhash64(docs["text"]) == F.col("bad.key"))
-    return docs.join(bad.distinct(), same, "left_anti")
+    # The rows travel as one column, so that their names can't clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("bad.doc")) & (F.xxhash64("row.text") == F.col("bad.key"))
+    return rows.join(bad.distinct(), same, "left_anti").select("row.*")

@@ -124,15 +124,17 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 5, fit: float = 0.8)
         .agg(F.collect_set("at").alias("places"))
         .select(F.struct(F.col("doc_id").alias("doc"), "text_key", "places").alias("dropped"))
     )
-    same = docs["doc_id"].eqNullSafe(F.col("dropped.doc")) & (F.xxhash64(docs["text"]) == F.col("dropped.text_key"))
-    joined = docs.join(dropped.hint("shuffle_hash"), same, "left").withColumn("all_lines", F.split(docs["text"], "\n"))
+    # The rows travel as one column, so that their names can't clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.split("text", "\n").alias("all_lines"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("dropped.doc")) & (F.xxhash64("row.text") == F.col("dropped.text_key"))
+    joined = rows.join(dropped.hint("shuffle_hash"), same, "left")
     places = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("dropped.places"))
     rest = F.array_join(F.transform(places, lambda at: F.get("all_lines", at)), "\n")
-    text = F.when(F.col("dropped").isNull(), docs["text"]).otherwise(rest)
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest)
     lost = F.coalesce(F.array_size("dropped.places"), F.lit(0))
     long_lines = F.array_size(F.filter("all_lines", lambda line: _long_enough(line, min_words)))
     return joined.select(
-        *[text.alias(name) if name == "text" else docs[name] for name in docs.columns],
+        *[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns],
         F.coalesce(F.array_size("all_lines"), F.lit(0)).alias("n_lines"),
         lost.alias("n_dropped"),
         (F.coalesce(long_lines, F.lit(0)) - lost).alias("n_left"),

@@ -216,16 +216,18 @@ def keep_one_of_each(docs: DataFrame, share: float = 0.75) -> DataFrame:
 
     Rows that repeat a doc_id with another text are documents of their own; of those that repeat both, one stays.
     """
-    row_key = F.when(docs["doc_id"].isNotNull(), F.xxhash64(docs["doc_id"], docs["text"]))
-    groups = near_duplicates(docs.select(row_key.alias("doc_id"), docs["text"]), share)
+    names, row_key = docs.columns, F.when(docs["doc_id"].isNotNull(), F.xxhash64(docs["doc_id"], docs["text"]))
+    # The rows travel as one column, so that their names can't clash with those used here.
+    docs = docs.select(F.struct(*names).alias("row"), "doc_id", "text", row_key.alias("row_key"))
+    groups = near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"), share)
     groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    rows = docs.select(row_key.alias("row_key"), "doc_id").groupBy("row_key").agg(F.min("doc_id").alias("of_doc"), F.count("*").alias("copies"))
+    rows = docs.groupBy("row_key").agg(F.min("doc_id").alias("of_doc"), F.count("*").alias("copies"))
     members = stored(groups.join(rows, "row_key"), "near-groups")
     keepers = members.groupBy("component_id").agg(F.min(F.struct("of_doc", "row_key")).alias("keeper"))
-    dropped = members.join(keepers, "component_id").where(F.col("row_key") != F.col("keeper.row_key")).select(F.col("row_key").alias("dropped"))
-    rest = docs.join(dropped, row_key == F.col("dropped"), "left_anti")
-    repeated = members.where("copies > 1").select(F.col("row_key").alias("repeated"))
+    dropped = members.join(keepers, "component_id").where(F.col("row_key") != F.col("keeper.row_key")).select("row_key")
+    rest = docs.join(dropped, "row_key", "left_anti")
+    repeated = members.where("copies > 1").select("row_key")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, row_key == F.col("repeated"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, row_key == F.col("repeated"), "left_anti").unionByName(once)
+        return rest.select("row.*")
+    once = rest.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, "row_key", "left_anti").unionByName(once).select("row.*")

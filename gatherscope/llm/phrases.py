@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,26 +62,47 @@ def dictionary(docs: DataFrame) -> DataFrame:
 
 
 class Words:
-    """The words of many chunks in a row, with a break after each chunk."""
-
-    def __init__(self, chunks: pd.DataFrame):
-        self.words = f" {BREAK} ".join(chunks["chunk"]).split(" ")
-        sizes = chunks["chunk"].str.count(" ").to_numpy() + 2
-        begins = np.cumsum(sizes) - sizes
-        n = len(self.words)
-        chunk = np.repeat(np.arange(len(chunks)), sizes)[:n]
-        self.lang = chunks["lang"].to_numpy()[chunk]
-        self.copies = chunks["copies"].to_numpy()[chunk]
-        self.is_word = np.fromiter((word != BREAK for word in self.words), bool, n)
-        self.own = np.arange(n) - begins[chunk] < chunks["own"].to_numpy()[chunk]
-        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, n)
-        seeds = {lang: np.uint64(xxhash.xxh3_64_intdigest(lang)) for lang in set(chunks["lang"])}
-        self.hashes = [codes ^ np.array([seeds[lang] for lang in chunks["lang"]], dtype=np.uint64)[chunk]]
-        self.whole = [self.is_word]
-        for more in range(1, LONGEST):
-            mixed = (self.hashes[-1][:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ codes[more:]
+    """The words of many chunks in a row, with a break after each chunk.
+
+    ``codes`` number the distinct words (``known``).  For each size, ``hashes`` (up to ``hashed`` words) tells what phrase starts at a
+    word, and ``whole`` (one word more) whether no break is in it.
+    """
+
+    def __init__(self, chunks: pd.DataFrame, hashed: int):
+        text = pa.large_string()
+        ended = pc.binary_join_element_wise(pa.array(chunks["chunk"], text), pa.scalar(BREAK, text), pa.scalar(" ", text))
+        split = pc.split_pattern(ended, " ")
+        encoded = split.flatten().dictionary_encode()
+        self.codes = encoded.indices.to_numpy().astype(np.int64)
+        self.known = np.array(encoded.dictionary.to_pylist(), dtype=object)
+        n, sizes = len(self.codes), pc.list_value_length(split).to_numpy()
+        self.chunk = np.repeat(np.arange(len(chunks)), sizes)
+        self.copies = chunks["copies"].to_numpy()[self.chunk]
+        self.own = np.arange(n) - (np.cumsum(sizes) - sizes)[self.chunk] < chunks["own"].to_numpy()[self.chunk]
+        is_word = (self.known != BREAK)[self.codes]
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, self.known), np.uint64, len(self.known))[self.codes]
+        self.lang, self.langs = pd.factorize(chunks["lang"].to_numpy())
+        seeds = np.fromiter(map(xxhash.xxh3_64_intdigest, self.langs), np.uint64, len(self.langs))
+        self.hashes, self.whole = [words ^ seeds[self.lang][self.chunk]], [is_word]
+        for more in range(1, hashed + 1):
+            self.whole.append(self.whole[-1][:-1] & is_word[more:])
+            if more == hashed:
+                break
+            mixed = (self.hashes[-1][:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[more:]
             self.hashes.append((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F))
-            self.whole.append(self.whole[-1][:-1] & self.is_word[more:])
+
+    def counted(self, at: np.ndarray, size: int) -> pd.DataFrame:
+        """lang, phrase and n of the distinct phrases of ``size`` words that start at ``at``."""
+        phrase = self.lang[self.chunk[at]]
+        for more in range(size):
+            phrase, _ = pd.factorize(phrase * len(self.known) + self.codes[at + more])
+        n = np.bincount(phrase, self.copies[at]).astype(np.int64)
+        first = np.empty(len(n), np.int64)
+        first[phrase[::-1]] = at[::-1]
+        text = self.known[self.codes[first]]
+        for more in range(1, size):
+            text = text + " " + self.known[self.codes[first + more]]
+        return pd.DataFrame({"lang": self.langs[self.lang[self.chunk[first]]], "phrase": text, "size": size, "n": n})
 
     def parts_pass(self, size: int, places: np.ndarray) -> np.ndarray:
         """Where phrases of ``size`` words start whose first and last ``size - 1`` words both pass the sieve."""
@@ -92,7 +115,7 @@ def _frequent_hashes(chunks: DataFrame, sizes: tuple[int, ...], least: int, belo
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in gathered(batches, CHUNKS_AT_ONCE):
-            words = Words(batch)
+            words = Words(batch, sizes[-1])
             for size in sizes:
                 found = words.whole[size - 1] if below is None else words.parts_pass(size, below)
                 at = np.flatnonzero(found & words.own[: len(found)])
@@ -110,8 +133,7 @@ def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in gathered(batches, CHUNKS_AT_ONCE):
-            words = Words(batch)
-            texts = np.array(words.words, dtype=object)
+            words = Words(batch, LONGEST - 1)
             for size in range(1, LONGEST + 1):
                 if size < LONGEST:
                     hashes = words.hashes[size - 1]
@@ -119,11 +141,7 @@ def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
                 else:
                     found = words.parts_pass(size, three)
                 at = np.flatnonzero(found & words.own[: len(found)])
-                phrases = texts[at]
-                for more in range(1, size):
-                    phrases = phrases + " " + texts[at + more]
-                rows = pd.DataFrame({"lang": words.lang[at], "phrase": phrases, "n": words.copies[at]})
-                yield rows.groupby(["lang", "phrase"], sort=False, as_index=False)["n"].sum().assign(size=size)
+                yield words.counted(at, size)
 
     counted = chunks.mapInPandas(count, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,10 @@ class LinearModel:
 
 
 def train(rows: list[np.ndarray], target: np.ndarray, passes: int = 8, sparsity: float = 1.5, rate: float = 0.3) -> LinearModel:
-    """Logistic regression on probabilities, one text at a time, with weights held at 0 until the evidence outweighs ``sparsity``."""
+    """Logistic regression on probabilities, one text at a time, with weights held at 0 until the evidence outweighs ``sparsity``.
+
+    The model is the mean over the later half of the passes, so that the texts seen last don't count for more than others.
+    """
     if not rows:
         return LinearModel(np.zeros(0, dtype=np.int64), np.zeros(0), 0.0)
     keys, index = np.unique(np.concatenate(rows), return_inverse=True)
@@ -100,7 +104,8 @@ def train(rows: list[np.ndarray], target: np.ndarray, passes: int = 8, sparsity:
     pull, squares, weights = np.zeros(len(keys)), np.zeros(len(keys)), np.zeros(len(keys))
     constant = float(np.log(np.clip(target.mean(), 0.001, 0.999) / (1 - np.clip(target.mean(), 0.001, 0.999))))
     order = np.random.default_rng(3)
-    for _ in range(passes):
+    mean, mean_constant, averaged = np.zeros(len(keys)), 0.0, passes - passes // 2
+    for turn in range(passes):
         for i in order.permutation(len(parts)):
             at = parts[i]
             error = 1 / (1 + np.exp(-np.clip(constant + weights[at].sum(), -30, 30))) - target[i]
@@ -113,8 +118,11 @@ def train(rows: list[np.ndarray], target: np.ndarray, passes: int = 8, sparsity:
                 -(pull[at] - np.sign(pull[at]) * sparsity) / ((0.1 + np.sqrt(grown)) / rate),
             )
             constant -= 0.01 * error
-    used = weights != 0
-    return LinearModel(keys[used], weights[used], constant)
+        if turn >= passes - averaged:
+            mean += weights / averaged
+            mean_constant += constant / averaged
+    used = mean != 0
+    return LinearModel(keys[used], mean[used], mean_constant)
 
 
 def _lexicon(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -140,7 +148,10 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> tuple[Li
     share = max_rows / max(marked.count(), 1)
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = hashed(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")).where("has_words")
-    sample = sample.join(drawn, "doc_id").select("toxic", "traits.*", "features").dropDuplicates(["features"]).toArrow().to_pandas()
+    sample = sample.join(drawn, "doc_id").select("doc_id", "toxic", "traits.*", "features").toArrow().to_pandas()
+    # Training goes text by text, so their order must not depend on how the rows were dealt to tasks.
+    sample["key"] = [xxhash.xxh3_64_intdigest(np.sort(row).tobytes()) for row in sample["features"]]
+    sample = sample.sort_values(["key", "doc_id"], ignore_index=True).drop_duplicates("key", ignore_index=True)
     rows = [np.asarray(row, dtype=np.int64) for row in sample["features"]]
     votes = []
     for name, fault, sound in JUNK_RULES:
@@ -161,7 +172,7 @@ def judge(docs: DataFrame, models: tuple[LinearModel, LinearModel], max_toxicity
     """doc_id, quality, toxicity and kept for every row of ``docs``.
 
     ``quality`` is the probability that the whole text is not junk.  A text without a letter or digit, and a null one, has
-    quality 0.  ``kept`` asks for a quality of at least 0.5 and a
+    quality 0.  Repeated rows are each returned, with equal scores.  ``kept`` asks for a quality of at least 0.5 and a
     toxicity below ``max_toxicity``.
     """
     use_small_batches(docs.sparkSession)
@@ -183,8 +194,8 @@ def judge(docs: DataFrame, models: tuple[LinearModel, LinearModel], max_toxicity
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that ``judge`` keeps."""
-    verdicts = judge(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("key"))), learn(docs, labels))
-    bad = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("bad")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("bad.doc_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("bad.key"))
-    return docs.join(bad, same, "left_anti")
+    """The rows of ``docs``, all columns unchanged, that ``judge`` keeps.  Repeated rows are kept or dropped together."""
+    row = docs.select(F.struct(*docs.columns).alias("row"), F.struct("doc_id", F.xxhash64("text").alias("key")).alias("doc_id"), "text")
+    bad = judge(row, learn(docs, labels)).where(~F.col("kept")).select(F.col("doc_id").alias("bad")).distinct()
+    same = row["doc_id"]["doc_id"].eqNullSafe(F.col("bad.doc_id")) & (row["doc_id"]["key"] == F.col("bad.key"))
+    return row.join(bad, same, "left_anti").select("row.*")
