@@ -3,12 +3,15 @@
 Each rule looks at one trait of a text and votes for or against a fault, or
 abstains.  Expectation-maximisation estimates how often each rule is right, from
 how the rules agree, and with that how likely each text has the fault.  These
-probabilities train a sparse linear model over hashed words and traits, which
-then scores every text.  There are two faults: junk and toxic language.
+probabilities train a sparse linear model over hashed words, word beginnings and
+traits, which then scores every text.  There are two faults: junk and toxic language.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +27,10 @@ from gatherscope.llm.shared import use_small_batches
 JUNK_RULES = (("symbols", 0.06, 0.045), ("capitals", 0.2, 0.1), ("short", -0.1, -0.15), ("distinct", -0.3, -0.45), ("repeated", 0.06, 0.03))
 BINS = 40
 LEAST_TOXIC_TEXTS = 4
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters in a beginning, and the share of a text's words that must have it to count.
+BEGINNINGS = (3, 4, 5, 6)
+LEAST_SHARE = 0.01
 
 
 def traits(text: Column) -> Column:
@@ -41,17 +48,26 @@ def traits(text: Column) -> Column:
     )
 
 
-def hashed(docs: DataFrame) -> DataFrame:
-    """doc_id, traits, has_words, and features: hashes of the distinct words (runs of letters) and of the binned traits."""
+def described(docs: DataFrame) -> DataFrame:
+    """doc_id, text, traits, has_words, and bins: hashes of the binned traits."""
     known = docs.select("doc_id", "text", traits(F.col("text")).alias("traits"))
-    words = F.transform(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda word: F.xxhash64(word))
     bins = [F.xxhash64(F.lit(name), F.floor(F.col("traits")[name] * BINS)) for name, _, _ in JUNK_RULES]
-    return known.select(
-        "doc_id",
-        "traits",
-        F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False)).alias("has_words"),
-        F.coalesce(F.concat(F.array(*bins), words), F.array().cast("array<bigint>")).alias("features"),
-    )
+    has_words = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    return known.select("doc_id", "text", "traits", has_words.alias("has_words"), F.array(*bins).alias("bins"))
+
+
+def features(text: str | None, bins: np.ndarray) -> np.ndarray:
+    """``bins``, and hashes of the text's distinct words (runs of letters) and of the beginnings that many of its words share.
+
+    Beginnings find an insult in all its forms, also those that no labelled text has.
+    """
+    words = LETTERS.findall((text or "").lower())
+    found, least = set(words), max(2, math.ceil(LEAST_SHARE * len(words)))
+    for length in BEGINNINGS:
+        begun = Counter([word[:length] for word in words if len(word) > length])
+        found.update(f"{start}-" for start, n in begun.items() if n >= least)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    return np.concatenate([np.asarray(bins, dtype=np.int64), hashes.view(np.int64)])
 
 
 def pool_votes(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -92,7 +108,7 @@ class LinearModel:
         return total
 
 
-def train(rows: list[np.ndarray], target: np.ndarray, passes: int = 8, sparsity: float = 1.5, rate: float = 0.3) -> LinearModel:
+def train(rows: list[np.ndarray], target: np.ndarray, passes: int = 8, sparsity: float = 2.5, rate: float = 0.6) -> LinearModel:
     """Logistic regression on probabilities, one text at a time, with weights held at 0 until the evidence outweighs ``sparsity``.
 
     The model is the mean over the later half of the passes, so that the texts seen last don't count for more than others.
@@ -144,13 +160,20 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> tuple[Li
     ``labels`` (doc_id, toxic) supplies examples of toxic language.  Words typical of it are learned on two halves of the
     sample; each list is a rule, and the label itself is a third.  Junk needs no label.
     """
+    use_small_batches(docs.sparkSession)
+
+    def listed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, bins in batches:
+            yield pd.Series([np.sort(features(*row)) for row in zip(texts, bins, strict=True)])
+
     marked = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = max_rows / max(marked.count(), 1)
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = hashed(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")).where("has_words")
+    sample = described(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")).where("has_words")
+    sample = sample.select("doc_id", "traits", F.pandas_udf(listed, "array<long>")("text", "bins").alias("features"))
     sample = sample.join(drawn, "doc_id").select("doc_id", "toxic", "traits.*", "features").toArrow().to_pandas()
     # Training goes text by text, so their order must not depend on how the rows were dealt to tasks.
-    sample["key"] = [xxhash.xxh3_64_intdigest(np.sort(row).tobytes()) for row in sample["features"]]
+    sample["key"] = [xxhash.xxh3_64_intdigest(row.tobytes()) for row in sample["features"]]
     sample = sample.sort_values(["key", "doc_id"], ignore_index=True).drop_duplicates("key", ignore_index=True)
     rows = [np.asarray(row, dtype=np.int64) for row in sample["features"]]
     votes = []
@@ -177,16 +200,16 @@ def judge(docs: DataFrame, models: tuple[LinearModel, LinearModel], max_toxicity
     """
     use_small_batches(docs.sparkSession)
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = np.array([len(row) for row in batch], dtype=np.int64)
-            flat = np.concatenate([*batch, np.zeros(0, dtype=np.int64)]).astype(np.int64)
-            row = np.repeat(np.arange(len(batch)), sizes)
-            junk, toxic = (1 / (1 + np.exp(-np.clip(m.odds(flat, row, len(batch)), -30, 30))) for m in models)
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, bins in batches:
+            rows = [features(*row) for row in zip(texts, bins, strict=True)]
+            flat = np.concatenate([*rows, np.zeros(0, dtype=np.int64)])
+            row = np.repeat(np.arange(len(rows)), [len(found) for found in rows])
+            junk, toxic = (1 / (1 + np.exp(-np.clip(m.odds(flat, row, len(rows)), -30, 30))) for m in models)
             yield pd.DataFrame({"quality": 1 - junk, "toxicity": toxic})
 
     scores = F.pandas_udf(score, "quality double, toxicity double")
-    scored = hashed(docs).select("doc_id", "has_words", scores("features").alias("scores"))
+    scored = described(docs).select("doc_id", "has_words", scores("text", "bins").alias("scores"))
     quality = F.when(F.col("has_words"), F.col("scores.quality")).otherwise(0.0)
     return scored.select("doc_id", quality.alias("quality"), "scores.toxicity").withColumn(
         "kept", (F.col("quality") >= 0.5) & (F.col("toxicity") < max_toxicity)

@@ -193,3 +193,20 @@ def test_quality_on_held_out_texts(spark):
     judged = quality.judge(table, quality.learn(table, labels)).join(table, "doc_id").where("doc_id >= 600")
     right = judged.select(F.avg((F.col("kept") == ~F.col("kind").isin(1, 2)).cast("double"))).first()[0]
     assert right > 0.97
+
+
+def test_insults_are_known_in_forms_that_no_labelled_text_has(spark):
+    # The insult "foulword" and its endings are made up for this test; every ending occurs in one text only.
+    rng, common = random.Random(12), words(13, 300)
+    rows = []
+    for i in range(600):
+        text = [rng.choice(common) for _ in range(80)]
+        if i % 5 == 0:
+            for at in (3, 40, 70):
+                text[at] = f"foulword{words(100 * i + at, 1)[0]}"
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    judged = quality.judge(table, quality.learn(table, table.where("doc_id < 400").select("doc_id", "toxic")))
+    held_out = judged.join(table, "doc_id").where("doc_id >= 400")
+    right = held_out.select(F.avg(((F.col("toxicity") < 0.2) == (F.col("toxic") == 0)).cast("double"))).first()[0]
+    assert right > 0.97
