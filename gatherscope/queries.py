@@ -18,7 +18,7 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
-from gatherscope.plans import approximate, checks, cleaning, deliveries, group_graph, learning, marts, pipeline, places, reminders, reports, survival, themes
+from gatherscope.plans import approximate, attendees, checks, cleaning, deliveries, group_graph, history, learning, marts, pipeline, places, reminders, reports, suggestions, survival, themes
 from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import scratch_path, use_utc
 from gatherscope.streaming import jobs as streams
@@ -284,6 +284,14 @@ def frequent_co_attendees(spark: SparkSession, source_dir: str) -> DataFrame:
     return reminders.frequent_co_attendees(_staged(spark, source_dir))
 
 
+def group_topic_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return suggestions.group_topic_suggestions(_staged(spark, source_dir))
+
+
+def event_attendee_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendees.event_attendee_list(_staged(spark, source_dir))
+
+
 def upcoming_event_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     return reminders.upcoming_event_digest(_staged(spark, source_dir))
 
@@ -391,9 +399,17 @@ def stream_full_event_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stream_run(spark, source_dir, "events_raw", "stream_full_event_alerts", streams.run_full_event_alerts)
 
 
+def stream_answer_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stream_run(spark, source_dir, "events_raw", "stream_answer_bursts", streams.run_answer_bursts)
+
+
 # Models -----------------------------------------------------------------------------------------
 
 
+def answer_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.answer_history_features(_staged(spark, source_dir))
+
+
 def rsvp_positive_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.rsvp_positive_classifier(_staged(spark, source_dir))
 

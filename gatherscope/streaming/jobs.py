@@ -1,4 +1,4 @@
-"""Five streaming jobs over the raw exports.
+"""Streaming jobs over the raw exports.
 
 Each ``start_*`` function starts a query over ``source`` (a Parquet file or a
 folder that receives new files), keeps its result in ``output`` and its
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatherscope.operators.event_features import POSITIVE_RESPONSES
 from gatherscope.operators.running import row_number_within
 from gatherscope.sources.raw import EVENTS_RAW, USERS_RAW
-from gatherscope.streaming.store import VersionedTable
+from gatherscope.streaming.store import AppendedTable, VersionedTable
 
 ANSWER_TOTALS = T.StructType(
     [
@@ -71,6 +71,23 @@ FULL_EVENT_ALERTS = T.StructType(
         T.StructField("yes_count", T.LongType()),
     ]
 )
+EVENT_KEY = ["group_id", "name", "time"]
+EVENT_ANSWERS = T.StructType(
+    [EVENTS_RAW[key] for key in EVENT_KEY]
+    + [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("when", T.LongType()),
+        T.StructField("response", T.StringType()),
+        T.StructField("guests", T.LongType()),
+    ]
+)
+ANSWER_BURSTS = T.StructType(
+    [EVENTS_RAW[key] for key in EVENT_KEY]
+    + [T.StructField(name, T.LongType()) for name in ("burst_start", "burst_end", "answers")]
+)
+#: Longest pause between two answers of one burst, in milliseconds, and the fewest answers that make one.
+BURST_PAUSE = 3_600_000
+LEAST_BURST = 5
 
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -245,6 +262,43 @@ def start_full_event_alerts(
     return writer.outputMode("append").start()
 
 
+def answer_bursts(answers: DataFrame) -> DataFrame:
+    """Runs of at least ``LEAST_BURST`` answers to one event without a pause longer than ``BURST_PAUSE``; equal answers count once."""
+    in_order = Window.partitionBy(*EVENT_KEY).orderBy("when")
+    at_once = answers.distinct().groupBy(*EVENT_KEY, "when").agg(F.count("*").alias("n"))
+    pause = F.col("when") - F.lag("when").over(in_order)
+    begun = at_once.withColumn("begins", F.coalesce(pause > BURST_PAUSE, F.lit(True)).cast("int"))
+    numbered = begun.withColumn("burst", F.sum("begins").over(in_order))
+    bursts = numbered.groupBy(*EVENT_KEY, "burst").agg(
+        F.min("when").alias("burst_start"), F.max("when").alias("burst_end"), F.sum("n").alias("answers")
+    )
+    return bursts.where(F.col("answers") >= LEAST_BURST).drop("burst")
+
+
+def start_answer_bursts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Bursts of answers per event, revised when late answers extend or join them.
+
+    Each batch stores its answers, and then the bursts of the events it touched, found from all their answers.
+    As answers are never withdrawn, an event with bursts keeps some, and those of its latest batch are all it has.
+    """
+    answers = _stream(spark, source, EVENTS_RAW, max_files).select(*EVENT_KEY, F.explode("rsvps").alias("r"))
+    answers = answers.select(*EVENT_KEY, "r.user_id", "r.when", "r.response", "r.guests").where(F.col("when").isNotNull())
+    stored_answers = AppendedTable(spark, f"{output.rstrip('/')}/_answers", EVENT_ANSWERS)
+    store = AppendedTable(spark, output, ANSWER_BURSTS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored_answers.append(batch.distinct(), batch_id)
+        known = stored_answers.read(through=batch_id)
+        touched = known.where(F.col("v") == batch_id).select(*EVENT_KEY).distinct()
+        of_touched = known.join(touched, _keys_equal(known, touched, EVENT_KEY), "left_semi").drop("v")
+        store.append(answer_bursts(of_touched), batch_id)
+
+    return _start(answers, checkpoint, "append", handle, available_now)
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -274,3 +328,11 @@ def run_member_history(spark, source, output, checkpoint, max_files=None) -> Dat
 def run_full_event_alerts(spark, source, output, checkpoint, max_files=None) -> DataFrame:
     _finish(start_full_event_alerts(spark, source, output, checkpoint, max_files))
     return spark.read.schema(FULL_EVENT_ALERTS).parquet(output)
+
+
+def run_answer_bursts(spark, source, output, checkpoint, max_files=None) -> DataFrame:
+    _finish(start_answer_bursts(spark, source, output, checkpoint, max_files))
+    found = AppendedTable(spark, output, ANSWER_BURSTS).read()
+    latest = found.withColumn("latest", F.max("v").over(Window.partitionBy(*EVENT_KEY))).where(F.col("v") == F.col("latest"))
+    times = [F.timestamp_millis(name).alias(name) for name in ("burst_start", "burst_end")]
+    return latest.select("group_id", "name", F.timestamp_millis("time").alias("start_time"), *times, "answers")

@@ -69,3 +69,26 @@ class VersionedTable:
         if not found:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._path(found[-1]))
+
+
+class AppendedTable:
+    """A stored table to which every micro-batch adds one part, named by its id.
+
+    Nothing stored earlier is written again.  A batch replayed after a failure
+    replaces its own part, and parts that were not completed are not read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.parts = VersionedTable(spark, root, schema)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.parts.schema.names).write.mode("overwrite").parquet(self.parts._path(batch_id))
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """All rows, or those of batches up to ``through``, with the batch that wrote them in column ``v``."""
+        table = self.parts
+        found = [v for v in table.versions() if through is None or v <= through]
+        schema = T.StructType([*table.schema.fields, T.StructField("v", T.LongType())])
+        if not found:
+            return table.spark.createDataFrame([], schema)
+        return table.spark.read.schema(schema).option("basePath", table.root).parquet(*map(table._path, found))

@@ -68,3 +68,20 @@ def test_totals_survive_batching_and_restart(spark, sf_small, run_root, name, ru
     raw.where((F.col(key) % 3 != 0) | F.col(key).isNull()).coalesce(3).write.parquet(folder, mode="append")
     streamed = runner(spark, folder, out, ckpt, max_files=1)
     assert_same_rows(streamed, sf_small, statements.statement(name))
+
+
+def test_late_answers_extend_and_join_bursts(spark, run_root):
+    # Events and answers made up for this test; minutes after the first answer.
+    def event(minutes, name="Picnic"):
+        answers = [(100 + m, m * 60_000, "yes", 0) for m in minutes]
+        return ("g1", name, None, 0, 9_000_000_000, 0, None, None, "past", answers)
+
+    folder, out, ckpt = (os.path.join(run_root, name) for name in ("source", "out", "ckpt"))
+    deliveries = [[event([0, 10, 20, 30, 40]), event([0, 1, 2, 3], name=None)], [event([150, 160, 170, 180, 190, 40])], [event([100])], [event([5], name=None)]]
+    found = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, EVENTS_RAW).coalesce(1).write.parquet(folder, mode="append")
+        bursts = jobs.run_answer_bursts(spark, folder, out, ckpt).select("name", F.unix_timestamp("burst_start") / 60, F.unix_timestamp("burst_end") / 60, "answers")
+        found.append({tuple(row) for row in bursts.collect()})
+    first, second, joined, unnamed = ("Picnic", 0, 40, 5), ("Picnic", 150, 190, 5), ("Picnic", 0, 190, 11), (None, 0, 5, 5)
+    assert found == [{first}, {first, second}, {joined}, {joined, unnamed}]
