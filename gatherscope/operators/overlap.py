@@ -1,10 +1,9 @@
 """Audience overlap between groups, from each user's set of groups.
 
-A user row already holds all of that user's memberships, so the distinct
-groups of a user and every pair among them are produced inside the scan task
-with array functions.  The only shuffle is the final count per group pair,
-with map-side partial counts.  The pairs of a user in very many groups are
-made by many tasks, a block of groups against another at a time.  The cost is
+Groups are numbered, rare ones first.  Each user sends the numbers of the
+groups after a group to the task of that group, which counts its pairs, so
+that a pair costs four bytes on its way and no task gets all pairs of a popular group.  The pairs of
+a user in very many groups are made by many tasks, a block of groups against another at a time.  The cost is
 the sum over users of their squared number of groups; capping it would change
 the answer.
 """
@@ -14,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatherscope.operators.running import row_number_within
 from gatherscope.session import shuffle_partitions
+from gatherscope.sources.tables import broadcast_if_small, stored
 
 # Elements of one array that a task pairs by itself; longer arrays are cut into blocks of this size.
 PAIR_BLOCK = 500
+# Pairs that one task counts.
+PAIRS_AT_ONCE = 3_000_000
+# Groups looked up in memory; with more of them the pairs are shuffled to their groups.
+MAX_BROADCAST_GROUPS = 1_000_000
 
 
 def user_group_sets(users: DataFrame) -> DataFrame:
@@ -34,11 +39,10 @@ def membership_edges(users: DataFrame) -> DataFrame:
     return user_group_sets(users).select("user_id", F.explode("groups").alias("group_id"))
 
 
-def pairs_within(df: DataFrame, array_col: str, first: str, second: str, block: int = PAIR_BLOCK) -> DataFrame:
-    """(first, second) for every two elements first < second of each row's array of distinct values.
+def _blocks(df: DataFrame, array_col: str, block: int) -> DataFrame:
+    """(left, right) parts of each row's array of distinct values, which together hold every two elements.
 
-    Two plain generators and a filter, which stay inside generated code.  Arrays
-    longer than ``block`` are sorted and cut into blocks, and every two blocks
+    Arrays longer than ``block`` are sorted and cut into blocks, and every two blocks
     are paired by the task that their hash names.
     """
     short = df.where(F.array_size(array_col) <= block).select(F.col(array_col).alias("left"), F.col(array_col).alias("right"))
@@ -50,27 +54,47 @@ def pairs_within(df: DataFrame, array_col: str, first: str, second: str, block:
         F.slice("all", F.col("at"), block).alias("left"), F.slice("all", F.col("other"), block).alias("right")
     )
     # A fixed number of partitions, as these few small rows stand for much work.
-    spread = blocks.repartition(shuffle_partitions(df.sparkSession), F.xxhash64("left", "right"))
-    outer = short.unionByName(spread).select("right", F.explode("left").alias(first))
+    return short.unionByName(blocks.repartition(shuffle_partitions(df.sparkSession), F.xxhash64("left", "right")))
+
+
+def pairs_within(df: DataFrame, array_col: str, first: str, second: str, block: int = PAIR_BLOCK) -> DataFrame:
+    """(first, second) for every two elements first < second of each row's array of distinct values.
+
+    Two plain generators and a filter, which stay inside generated code.
+    """
+    outer = _blocks(df, array_col, block).select("right", F.explode("left").alias(first))
     return outer.select(first, F.explode("right").alias(second)).where(F.col(first) < F.col(second))
 
 
+def _numbered_pair_counts(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(first, second, shared_users) of numbered groups, first < second, and the (group_id, number) of all groups with members."""
+    memberships = membership_edges(users)
+    sizes = memberships.groupBy("group_id").agg(F.count("*").alias("members"))
+    numbers = row_number_within(sizes, [], ["members", "group_id"], "number").select("group_id", F.col("number").cast("int").alias("number"))
+    numbers = broadcast_if_small(stored(numbers, "group-numbers"), MAX_BROADCAST_GROUPS)
+    sets = memberships.join(numbers, "group_id").groupBy("user_id").agg(F.array_sort(F.collect_set("number")).alias("groups"))
+    sets = stored(sets.where(F.size("groups") > 1).select("groups"), "group-sets")
+    size = F.size("groups").cast("long")
+    n_pairs = sets.agg(F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0))).first()[0]
+
+    firsts = _blocks(sets, "groups", PAIR_BLOCK).select("right", F.explode("left").alias("first"))
+    later = firsts.select("first", F.filter("right", lambda number: number > F.col("first")).alias("later")).where(F.size("later") > 0)
+    tasks = max(shuffle_partitions(users.sparkSession), int(n_pairs // PAIRS_AT_ONCE) + 1)
+    pairs = later.repartition(tasks, "first").select("first", F.explode("later").alias("second"))
+    return pairs.groupBy("first", "second").agg(F.count("*").alias("shared_users")), numbers
+
+
 def group_pair_counts(users: DataFrame) -> DataFrame:
     """(group_a, group_b, shared_users) for group_a < group_b sharing at least one user."""
-    pairs = pairs_within(user_group_sets(users), "groups", "group_a", "group_b")
-    return pairs.groupBy("group_a", "group_b").agg(F.count("*").alias("shared_users"))
+    counts, numbers = _numbered_pair_counts(users)
+    named = counts.join(numbers.toDF("one", "first"), "first").join(numbers.toDF("other", "second"), "second")
+    return named.select(F.least("one", "other").alias("group_a"), F.greatest("one", "other").alias("group_b"), "shared_users")
 
 
 def directed_pair_counts(users: DataFrame) -> DataFrame:
     """(group_id, other_group, shared_users) in both directions."""
-    undirected = group_pair_counts(users)
-    forward = undirected.select(
-        F.col("group_a").alias("group_id"), F.col("group_b").alias("other_group"), "shared_users"
-    )
-    backward = undirected.select(
-        F.col("group_b").alias("group_id"), F.col("group_a").alias("other_group"), "shared_users"
-    )
-    return forward.unionByName(backward)
+    ways = [F.struct(F.col(a).alias("group_id"), F.col(b).alias("other_group")) for a, b in (("group_a", "group_b"), ("group_b", "group_a"))]
+    return group_pair_counts(users).select(F.explode(F.array(*ways)).alias("way"), "shared_users").select("way.*", "shared_users")
 
 
 def shared_members(member_counts: DataFrame, users: DataFrame) -> DataFrame:
@@ -79,7 +103,7 @@ def shared_members(member_counts: DataFrame, users: DataFrame) -> DataFrame:
     ``member_counts`` is (group_id, member_count) over the known groups.
     """
     directed = directed_pair_counts(users)
-    joined = directed.join(member_counts, "group_id", "inner")
+    joined = directed.join(broadcast_if_small(member_counts, MAX_BROADCAST_GROUPS), "group_id", "inner")
     return joined.select(
         "group_id",
         F.col("member_count").cast("long"),
@@ -91,7 +115,7 @@ def shared_members(member_counts: DataFrame, users: DataFrame) -> DataFrame:
 
 def known_group_edges(groups: DataFrame, users: DataFrame) -> DataFrame:
     """Undirected (group_a < group_b, shared_users) edges between known groups."""
-    known = groups.select(F.col("group_id")).where(F.col("group_id").isNotNull())
+    known = broadcast_if_small(groups.select(F.col("group_id")).where(F.col("group_id").isNotNull()), MAX_BROADCAST_GROUPS)
     pairs = group_pair_counts(users)
     return pairs.join(known.withColumnRenamed("group_id", "group_a"), "group_a", "left_semi").join(
         known.withColumnRenamed("group_id", "group_b"), "group_b", "left_semi"
