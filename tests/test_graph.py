@@ -1,6 +1,7 @@
 """Graph jobs against brute force on small built graphs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gatherscope.operators import graph
 
@@ -89,3 +90,14 @@ def test_core_numbers_of_a_long_chain(spark):
     nodes = spark.range(40).toDF("id")
     chain = spark.range(39).selectExpr("id as src", "id + 1 as dst")
     assert {r.core_number for r in graph.core_numbers(nodes, chain).collect()} == {1}
+
+
+def test_pagerank_by_members_equals_that_over_links(spark):
+    groups = {1: "ab", 2: "abc", 3: "bcd", 4: "e", 5: "cd", 6: "fg", 7: "ad"}
+    memberships = spark.createDataFrame([(m, g) for m, ids in groups.items() for g in ids], "member long, id string")
+    nodes = spark.createDataFrame([(g,) for g in "abcdefgh"], "id string")
+    other = memberships.withColumnRenamed("id", "dst")
+    links = memberships.withColumnRenamed("id", "src").join(other, "member").where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    got = {r.id: r.score for r in graph.shared_member_pagerank(nodes, memberships).collect()}
+    want = {r.id: r.score for r in graph.pagerank(nodes, links).collect()}
+    assert got.keys() == want.keys() and max(abs(got[n] - want[n]) for n in want) < 1e-8
