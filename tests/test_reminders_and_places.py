@@ -14,9 +14,10 @@ from gatherscope.plans.cleaning import KEYS, clean_tables
 from tests.raw_builder import group, user, write_raw
 
 
-@pytest.mark.parametrize("block", [3, 500])
-def test_people_met_most_often(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, crowd", [(3, 1), (500, 1), (3, 11), (500, 1_000)])
+def test_people_met_most_often(spark, monkeypatch, block, crowd):
     monkeypatch.setattr(attendance, "BLOCK", block)
+    monkeypatch.setattr(attendance, "CROWD", crowd)
     rng = random.Random(4)
     everyone = list(range(1, 61))
     events = [everyone, everyone, everyone[:40], [7], []] + [rng.sample(everyone, rng.choice([2, 3, 5, 12])) for _ in range(60)]
@@ -108,3 +109,12 @@ def test_survival_of_a_hand_worked_group(spark):
     # Five members; one is gone at once, two after 10 days and one after 40, and one is still active.
     assert [(r.day, r.at_risk, r.lapsed) for r in found] == [(0, 5, 1), (10, 4, 2), (40, 2, 1)]
     assert [r.survival for r in found] == pytest.approx([0.8, 0.4, 0.2])
+
+
+def test_people_met_at_small_events_are_counted_without_joins(spark):
+    rows = [(i, [(u, "yes") for u in range(i, i + 30)]) for i in range(50)]
+    attendees = attendance.event_attendees(spark.createDataFrame(rows, "event_id long, rsvps array<struct<user_id:long, response:string>>"))
+    counted = attendance._counted_in_full(attendees, spark.createDataFrame([(7,)], "user_id long").hint("broadcast"))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert counted.where("user_id = 7").isEmpty() and counted.where("user_id = 8 and other_user = 9").first().shared_events == 9
