@@ -3,7 +3,9 @@
 import random
 from datetime import datetime, timedelta
 
+from gatherscope import queries
 from gatherscope.plans import marts
+from tests.raw_builder import group, user, write_raw
 
 
 def test_member_history_is_read_by_group_and_time(spark):
@@ -20,3 +22,9 @@ def test_similar_groups_are_read_by_shared_users(spark):
     dealt = random.Random(2).sample(rows, len(rows))
     stored = spark.createDataFrame(dealt, "group_id string, shared_users long, other_group string").repartition(5)
     assert [tuple(row) for row in marts.order_group_similarity(stored).collect()] == rows
+
+
+def test_similar_groups_are_sorted_without_their_texts(spark):
+    source = write_raw(spark, groups=[group("a"), group("b")], users=[user(1, ["a", "b"])])
+    plan = queries.mart_group_similarity(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and plan.index("BroadcastHashJoin") < plan.index("rangepartitioning")
