@@ -10,7 +10,7 @@ the answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatherscope.operators.running import row_number_within
@@ -104,6 +104,29 @@ def directed_pair_counts(users: DataFrame) -> DataFrame:
     return named.select("group_id", "other_group", "shared_users")
 
 
+def placed_links(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(place, other, shared_users) in both directions, and the (group_id, place) of all groups with members.
+
+    Places are whole numbers in the order of the ids, so that links can be ranked without carrying ids.
+    """
+    counts, numbers = _numbered_pair_counts(users)
+    places = row_number_within(numbers, [], ["group_id"], "place").select("group_id", "number", F.col("place").cast("int"))
+    places = stored(places, "group-places")
+    looked_up = broadcast_if_small(places.select("number", "place"), MAX_BROADCAST_GROUPS)
+    placed = counts.join(looked_up.toDF("first", "one"), "first").join(looked_up.toDF("second", "two"), "second")
+    ways = [F.struct(F.col(a).alias("place"), F.col(b).alias("other")) for a, b in (("one", "two"), ("two", "one"))]
+    return placed.select(F.inline(F.array(*ways)), "shared_users"), places.select("group_id", "place")
+
+
+def most_similar(member_counts: DataFrame, users: DataFrame, most: int) -> DataFrame:
+    """The rows of ``shared_members`` with most shared users of each group, ranked; ties go to smaller ids."""
+    links, places = placed_links(users)
+    order = Window.partitionBy("place").orderBy(F.col("shared_users").desc(), "other")
+    ranked = links.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    named = ranked.join(places, "place").join(places.toDF("other_group", "other"), "other").join(member_counts, "group_id")
+    return named.select("group_id", F.col("rank").cast("long"), "other_group", F.col("shared_users").cast("long"), _similarity())
+
+
 def _similarity() -> Column:
     return (F.col("shared_users") * F.lit(100.0) / F.col("member_count")).alias("similarity_percentage")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gatherscope.operators import event_features as ef
 from gatherscope.operators import group_features as gf
+from gatherscope.operators.overlap import most_similar
 from gatherscope.operators.overlap import shared_members as _shared_members
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.operators.timeline import members_at_event as _members_at_event
@@ -277,7 +278,7 @@ def top_groups_per_topic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _staged(spark, source_dir)
-    return reports.top_similar_groups(_shared_members(gf.group_member_count(s.groups, s.users), s.users))
+    return most_similar(gf.group_member_count(s.groups, s.users), s.users, 5)
 
 
 def frequent_co_attendees(spark: SparkSession, source_dir: str) -> DataFrame:
