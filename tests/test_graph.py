@@ -60,6 +60,27 @@ def test_two_hop(spark):
     assert got == want
 
 
+def test_two_hop_with_and_without_a_common_hub(spark, monkeypatch):
+    """Two parts, each with hubs that many but not all nodes are next to, and chains that lead away from them."""
+    monkeypatch.setattr(graph, "HUBS", 2)
+    links = [(0, i) for i in range(1, 12)] + [(1, i) for i in range(8, 18)] + [(i, i + 1) for i in range(17, 24)] + [(3, 20), (20, 3)]
+    links += [(a + 100, b + 100) for a, b in links]
+    adj = {n: set() for n in [*range(25), *range(100, 125), 200]}
+    for a, b in links:
+        adj[a].add(b)
+        adj[b].add(a)
+    nodes, edges = spark.createDataFrame([(n,) for n in adj], "id int"), spark.createDataFrame(links, "src int, dst int")
+    got = {r.id: (r.one_hop, r.two_hop) for r in graph.two_hop_counts(nodes, edges).collect()}
+    assert got == {n: (len(near), len(near.union(*(adj[m] for m in near)) - {n})) for n, near in adj.items()}
+
+
+def test_two_hop_looks_only_for_pairs_without_a_common_hub(spark):
+    """A hub of 300 nodes has 45,000 pairs around it, none of which has to be made."""
+    both = graph.symmetric(spark.range(1, 301).selectExpr("0L as src", "id as dst"))
+    sets = graph._hub_sets(both, spark.range(301).selectExpr("id", "0L as component"))
+    assert graph._reached_without_hubs(both, sets).isEmpty()
+
+
 def test_pagerank_matches_power_iteration(spark):
     nodes, edges = _frames(spark, weighted=True)
     directed = edges.unionByName(edges.selectExpr("dst as src", "src as dst", "weight"))
