@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatherscope.functions import whole_days_between
@@ -10,39 +12,42 @@ from gatherscope.operators.engagement import event_answers
 from gatherscope.operators.event_features import POSITIVE_RESPONSES
 from gatherscope.operators.running import running_totals
 from gatherscope.plans.staging import Staged
+from gatherscope.sources.tables import stored
 
-
-def totals_before(rows: DataFrame, key: str, time: str, counts: list[str]) -> DataFrame:
-    """(key, time, counts...): for each time of a key, the sums of ``counts`` over its rows of strictly earlier times.
-
-    Rows of equal times are added up first, so that none of them sees another.
-    """
-    at_once = rows.groupBy(key, time).agg(*[F.sum(c).alias(c) for c in counts])
-    through = running_totals(at_once, [key], [time], {f"{c}_through": c for c in counts})
-    return through.select(key, time, *[(F.col(f"{c}_through") - F.col(c)).alias(c) for c in counts])
+ANSWER, START, JOIN = range(3)
 
 
 def answer_history_features(s: Staged) -> DataFrame:
-    """Per answer: earlier answers of its user, earlier events and members of its group, and days since the user joined it."""
+    """Per answer: earlier answers of its user, earlier events and members of its group, and days since the user joined it.
+
+    Answers travel twice: to the events and members of their group, in order of time, and then to all that their user did.
+    """
     answers = event_answers(s.events).where("user_id is not null and responded_at is not null and response is not null").select(
-        "event_id", "group_id", "user_id", "responded_at", F.col("response").isin(*POSITIVE_RESPONSES).alias("positive")
+        "event_id", "group_id", "user_id", "responded_at", F.col("response").isin(*POSITIVE_RESPONSES).alias("positive"), F.lit(ANSWER).alias("kind")
     )
-    given = answers.select("user_id", "responded_at", F.lit(1).alias("prior_answers"), F.col("positive").cast("int").alias("prior_positive"))
-    of_user = totals_before(given, "user_id", "responded_at", ["prior_answers", "prior_positive"])
-
     joins = s.memberships.where("group_id is not null and user_id is not null and joined_at is not null")
-    joins = joins.groupBy("group_id", "user_id").agg(F.min("joined_at").alias("first_join"))
-    zero, one = F.lit(0), F.lit(1)
+    joins = stored(joins.groupBy("group_id", "user_id").agg(F.min("joined_at").alias("first_join")), "first-joins")
+
+    starts = s.events.where("group_id is not null and start_time is not null")
     moments = [
-        s.events.select("group_id", F.col("start_time").alias("responded_at"), one.alias("group_events"), zero.alias("group_members")),
-        joins.select("group_id", F.col("first_join").alias("responded_at"), zero.alias("group_events"), one.alias("group_members")),
-        answers.select("group_id", "responded_at", zero.alias("group_events"), zero.alias("group_members")).distinct(),
+        answers,
+        starts.select("group_id", F.col("start_time").alias("responded_at"), F.lit(START).alias("kind")),
+        joins.select("group_id", F.col("first_join").alias("responded_at"), F.lit(JOIN).alias("kind")),
     ]
-    timeline = moments[0].unionByName(moments[1]).unionByName(moments[2]).where("group_id is not null and responded_at is not null")
-    of_group = totals_before(timeline, "group_id", "responded_at", ["group_events", "group_members"])
-
-    known = answers.join(of_user, ["user_id", "responded_at"]).join(of_group, ["group_id", "responded_at"], "left")
-    known = known.join(joins, ["group_id", "user_id"], "left")
+    timeline = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), moments)
+    # At equal times answers come first, so that they only see what was strictly earlier.
+    order = ["responded_at", "kind", "event_id", "user_id"]
+    counts = {"group_events": (F.col("kind") == START).cast("int"), "group_members": (F.col("kind") == JOIN).cast("int")}
+    of_group = running_totals(timeline, ["group_id"], order, counts).where(F.col("kind") == ANSWER)
+
+    rows = of_group.drop("kind").unionByName(joins, allowMissingColumns=True).repartition("user_id")
+    before = Window.partitionBy("user_id").orderBy(F.unix_micros("responded_at")).rangeBetween(Window.unboundedPreceding, -1)
+    known = rows.select(
+        *of_group.drop("kind").columns,
+        F.count("responded_at").over(before).alias("prior_answers"),
+        F.count_if("positive").over(before).alias("prior_positive"),
+        F.min("first_join").over(Window.partitionBy("user_id", "group_id")).alias("first_join"),
+    ).where("responded_at is not null")
     was_member = F.col("first_join") < F.col("responded_at")
     return known.select(
         "event_id",
@@ -52,7 +57,7 @@ def answer_history_features(s: Staged) -> DataFrame:
         "positive",
         "prior_answers",
         "prior_positive",
-        F.coalesce("group_events", zero).cast("long").alias("group_events"),
-        F.coalesce("group_members", zero).cast("long").alias("group_members"),
+        "group_events",
+        "group_members",
         F.when(was_member, whole_days_between(F.col("first_join"), F.col("responded_at"))).cast("long").alias("member_days"),
     )

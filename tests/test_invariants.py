@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gatherscope.operators.overlap import pairs_within
 from gatherscope.plans import marts
+from gatherscope.plans.history import answer_history_features
 from gatherscope.plans.staging import load_staged
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -66,17 +67,27 @@ def test_mart_plans_stay_on_the_jvm_without_products(spark, sf_small):
         assert not any(op in text for op in FORBIDDEN), text[:2000]
 
 
-def test_event_mart_never_shuffles_answers(spark, sf_small):
+def _shuffles(spark, build):
+    """The shuffles in the plan of what ``build`` returns, when no table is small enough to be broadcast by itself."""
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "-1")
     try:
-        execution = marts.build_mart_events(load_staged(spark, sf_small))._jdf.queryExecution()
+        execution = build()._jdf.queryExecution()
         mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
         nodes = execution.explainString(mode).split("\n\n")
     finally:
         spark.conf.set(setting, before)
-    shuffles = [node for node in nodes if re.search(r"^\(\d+\) Exchange", node, re.M)]
+    return [node for node in nodes if re.search(r"^\(\d+\) Exchange", node, re.M)]
+
+
+def test_answer_history_shuffles_answers_twice(spark, sf_small):
+    shuffles = _shuffles(spark, lambda: answer_history_features(load_staged(spark, sf_small)))
+    assert len([node for node in shuffles if re.search(r"\bresponded_at#", node)]) == 2
+
+
+def test_event_mart_never_shuffles_answers(spark, sf_small):
+    shuffles = _shuffles(spark, lambda: marts.build_mart_events(load_staged(spark, sf_small)))
     assert len(shuffles) > 3 and not [node for node in shuffles if re.search(r"\brsvps#", node)]
     assert sum(bool(re.search(r"\bdescription#", node)) for node in shuffles) <= 1
 
