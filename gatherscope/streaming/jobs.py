@@ -72,15 +72,7 @@ FULL_EVENT_ALERTS = T.StructType(
     ]
 )
 EVENT_KEY = ["group_id", "name", "time"]
-EVENT_ANSWERS = T.StructType(
-    [EVENTS_RAW[key] for key in EVENT_KEY]
-    + [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("when", T.LongType()),
-        T.StructField("response", T.StringType()),
-        T.StructField("guests", T.LongType()),
-    ]
-)
+EVENT_ANSWERS = T.StructType([EVENTS_RAW[key] for key in [*EVENT_KEY, "rsvps"]])
 ANSWER_BURSTS = T.StructType(
     [EVENTS_RAW[key] for key in EVENT_KEY]
     + [T.StructField(name, T.LongType()) for name in ("burst_start", "burst_end", "answers")]
@@ -262,8 +254,12 @@ def start_full_event_alerts(
     return writer.outputMode("append").start()
 
 
-def answer_bursts(answers: DataFrame) -> DataFrame:
-    """Runs of at least ``LEAST_BURST`` answers to one event without a pause longer than ``BURST_PAUSE``; equal answers count once."""
+def answer_bursts(events: DataFrame) -> DataFrame:
+    """Runs of at least ``LEAST_BURST`` answers to one event without a pause longer than ``BURST_PAUSE``; equal answers count once.
+
+    The rows of an event meet before their answers are taken apart, so that only one shuffle is needed and names travel once a row.
+    """
+    answers = events.repartition(*EVENT_KEY).select(*EVENT_KEY, F.inline("rsvps")).where(F.col("when").isNotNull())
     in_order = Window.partitionBy(*EVENT_KEY).orderBy("when")
     at_once = answers.distinct().groupBy(*EVENT_KEY, "when").agg(F.count("*").alias("n"))
     pause = F.col("when") - F.lag("when").over(in_order)
@@ -281,20 +277,21 @@ def start_answer_bursts(
 ) -> StreamingQuery:
     """Bursts of answers per event, revised when late answers extend or join them.
 
-    Each batch stores its answers, and then the bursts of the events it touched, found from all their answers.
+    Each batch stores its events with their answers, and then the bursts of the events it touched, found from all their answers.
     As answers are never withdrawn, an event with bursts keeps some, and those of its latest batch are all it has.
     """
-    answers = _stream(spark, source, EVENTS_RAW, max_files).select(*EVENT_KEY, F.explode("rsvps").alias("r"))
-    answers = answers.select(*EVENT_KEY, "r.user_id", "r.when", "r.response", "r.guests").where(F.col("when").isNotNull())
+    answers = _stream(spark, source, EVENTS_RAW, max_files).select(*EVENT_KEY, "rsvps").where(F.array_size("rsvps") > 0)
     stored_answers = AppendedTable(spark, f"{output.rstrip('/')}/_answers", EVENT_ANSWERS)
     store = AppendedTable(spark, output, ANSWER_BURSTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored_answers.append(batch.distinct(), batch_id)
+        stored_answers.append(batch, batch_id)
         known = stored_answers.read(through=batch_id)
-        touched = known.where(F.col("v") == batch_id).select(*EVENT_KEY).distinct()
-        of_touched = known.join(touched, _keys_equal(known, touched, EVENT_KEY), "left_semi").drop("v")
-        store.append(answer_bursts(of_touched), batch_id)
+        arrived, earlier = known.where(F.col("v") == batch_id), known.where(F.col("v") < batch_id)
+        touched = arrived.select(*EVENT_KEY).distinct()
+        of_touched = earlier.join(touched, _keys_equal(earlier, touched, EVENT_KEY), "left_semi")
+        events = arrived if earlier.isEmpty() else arrived.unionByName(of_touched)
+        store.append(answer_bursts(events), batch_id)
 
     return _start(answers, checkpoint, "append", handle, available_now)
 

@@ -8,6 +8,8 @@ from gatherscope.operators.overlap import pairs_within
 from gatherscope.plans import marts
 from gatherscope.plans.history import answer_history_features
 from gatherscope.plans.staging import load_staged
+from gatherscope.sources.raw import load_raw_sources
+from gatherscope.streaming.jobs import answer_bursts
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -86,6 +88,10 @@ def test_answer_history_shuffles_answers_twice(spark, sf_small):
     assert len([node for node in shuffles if re.search(r"\bresponded_at#", node)]) == 2
 
 
+def test_bursts_are_found_with_one_shuffle(spark, sf_small):
+    assert len(_shuffles(spark, lambda: answer_bursts(load_raw_sources(spark, sf_small).events))) == 1
+
+
 def test_event_mart_never_shuffles_answers(spark, sf_small):
     shuffles = _shuffles(spark, lambda: marts.build_mart_events(load_staged(spark, sf_small)))
     assert len(shuffles) > 3 and not [node for node in shuffles if re.search(r"\brsvps#", node)]
