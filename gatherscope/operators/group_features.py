@@ -9,6 +9,7 @@ from gatherscope.functions import round_half_away, whole_days_between
 from gatherscope.operators.event_features import POSITIVE_RESPONSES, text_length, topic_match_count
 from gatherscope.operators.overlap import membership_edges
 from gatherscope.operators.timeline import dated_event_positions, membership_event_counts
+from gatherscope.sources.tables import stored
 
 EARLY_EVENT_ROWS = 5
 
@@ -95,27 +96,24 @@ def early_engagement(
 
     Each membership row needs at most its next ``rows`` events, found by
     position: a join preceded by ``k`` of the group's events is followed by
-    events ``k+1..k+rows``.  So only a bounded number of candidate rows per
-    membership is built instead of every later event.
+    events ``k+1..k+rows``.  These are only listed for members who answered one of them.
     """
-    counted = membership_event_counts(memberships, events, groups)
+    member = ["group_id", "user_id"]
+    counted = stored(membership_event_counts(memberships, events, groups).drop("joined_at"), "memberships")
+    spans = counted.where("k < n_dated").groupBy(*member).agg(F.min("k").alias("least"), F.max("k").alias("most"))
+    answers = responses.select("event_id", "user_id", "response").join(dated_event_positions(events).drop("start_time"), "event_id")
+    answers = answers.join(spans, member).where((F.col("pos") > F.col("least")) & (F.col("pos") <= F.col("most") + rows))
+    answers = stored(answers.select(*member, "pos", "response"), "early-answers")
+    counted = counted.join(answers.select(*member).distinct(), member, "left_semi")
     positions = F.when(
         F.col("k") < F.col("n_dated"),
         F.sequence(F.col("k") + 1, F.least(F.col("k") + rows, F.col("n_dated"))),
     )
-    candidates = counted.select("group_id", "user_id", F.explode_outer(positions).alias("pos"))
-    by_pos = dated_event_positions(events)
-    with_events = candidates.join(by_pos, ["group_id", "pos"], "left")
-    answers = responses.select("event_id", "user_id", "response")
-    with_answers = with_events.join(answers, ["event_id", "user_id"], "left")
-
-    order = Window.partitionBy("group_id", "user_id").orderBy(
-        F.col("start_time").asc_nulls_first(),
-        F.col("event_id").asc_nulls_first(),
-        F.col("response").asc_nulls_first(),
-    )
+    with_answers = counted.select(*member, F.explode_outer(positions).alias("pos")).join(answers, [*member, "pos"], "left")
+
+    order = Window.partitionBy(*member).orderBy("pos", F.col("response").asc_nulls_first())
     kept = with_answers.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= rows)
-    per_member = kept.groupBy("group_id", "user_id").agg(
+    per_member = kept.groupBy(*member).agg(
         F.max(F.col("response").isNotNull().cast("int")).alias("responded"),
         F.max(F.coalesce(F.col("response").isin(*POSITIVE_RESPONSES), F.lit(False)).cast("int")).alias("positive"),
     )

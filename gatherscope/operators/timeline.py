@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherscope.operators.running import row_number_within, running_total
+from gatherscope.sources.tables import stored
 
 
 def known_group_ids(groups: DataFrame) -> DataFrame:
@@ -44,8 +45,9 @@ def members_at_event(events: DataFrame, memberships: DataFrame) -> DataFrame:
         memberships.where(F.col("group_id").isNotNull() & F.col("joined_at").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("group_id", "user_id")
         .agg(F.min("joined_at").alias("t"))
-        .select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.col("user_id").alias("row_id"))
     )
+    # Running totals read their input several times.
+    first_joins = stored(first_joins, "first-joins").select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.col("user_id").alias("row_id"))
     starts = events.where(F.col("group_id").isNotNull() & F.col("start_time").isNotNull()).select(
         "group_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), F.col("event_id").alias("row_id")
     )

@@ -67,13 +67,13 @@ def build_mart_events(s: Staged, ordinals: DataFrame | None = None) -> DataFrame
         "start_time",
         "description",
         "status",
+        ef.text_length(F.col("name")).alias("name_length"),
+        ef.text_length(F.col("description")).alias("description_length"),
         *ef.rsvp_summary_columns(F.col("rsvps"), F.col("created_at"), F.col("rsvp_limit")),
         *ef.timing_columns(),
     )
     matched = details.join(placed, "event_id").select(
         "*",
-        ef.text_length(F.col("name")).alias("name_length"),
-        ef.text_length(F.col("description")).alias("description_length"),
         ef.topic_match_count(F.col("name"), F.col("topic_rows")).alias("name_topic_match"),
         ef.topic_match_count(F.col("description"), F.col("topic_rows")).alias("description_topic_match"),
     )
@@ -101,6 +101,12 @@ def build_mart_events(s: Staged, ordinals: DataFrame | None = None) -> DataFrame
     return ratios.select(*MART_EVENTS_COLUMNS)
 
 
+# What the group mart needs of the event mart.
+EVENT_MEASURES = [
+    "event_id", "group_id", "start_time", "name_length", "description_length", "rsvps_to_members_ratio", "positive_rspvs_ratio",
+]
+
+
 def build_mart_groups(s: Staged, mart_events: DataFrame) -> DataFrame:
     # The event mart holds the lengths of the texts; its rows of one event are equal in them.
     measured = mart_events.groupBy("event_id", "group_id").agg(

@@ -24,7 +24,7 @@ from gatherscope.plans.staging import Staged, load_staged
 from gatherscope.session import scratch_path, use_utc
 from gatherscope.streaming import jobs as streams
 from gatherscope.sources.raw import RAW_SCHEMAS, read_raw_table
-from gatherscope.sources.tables import materialize_table
+from gatherscope.sources.tables import materialize_table, stored
 
 
 def _staged(spark: SparkSession, source_dir: str) -> Staged:
@@ -419,7 +419,8 @@ def event_turnout_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def group_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _staged(spark, source_dir)
-    return learning.group_segments_kmeans(marts.build_mart_groups(s, marts.build_mart_events(s)))
+    measures = stored(marts.build_mart_events(s).select(*marts.EVENT_MEASURES), "event-measures")
+    return learning.group_segments_kmeans(marts.build_mart_groups(s, measures))
 
 
 def group_recommendation_factorization(spark: SparkSession, source_dir: str) -> DataFrame:

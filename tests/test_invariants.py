@@ -92,6 +92,11 @@ def test_bursts_are_found_with_one_shuffle(spark, sf_small):
     assert len(_shuffles(spark, lambda: answer_bursts(load_raw_sources(spark, sf_small).events))) == 1
 
 
+def test_measures_of_events_are_taken_without_shuffling_texts(spark, sf_small):
+    shuffles = _shuffles(spark, lambda: marts.build_mart_events(load_staged(spark, sf_small)).select(*marts.EVENT_MEASURES))
+    assert shuffles and not [node for node in shuffles if re.search(r"\bdescription#", node)]
+
+
 def test_event_mart_never_shuffles_answers(spark, sf_small):
     shuffles = _shuffles(spark, lambda: marts.build_mart_events(load_staged(spark, sf_small)))
     assert len(shuffles) > 3 and not [node for node in shuffles if re.search(r"\brsvps#", node)]
