@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatherscope.operators.event_features import POSITIVE_RESPONSES
-from gatherscope.operators.timeline import membership_event_counts
+from gatherscope.operators.timeline import stored_membership_event_counts
 
 
 def event_answers(events: DataFrame) -> DataFrame:
@@ -30,20 +30,23 @@ def event_answers(events: DataFrame) -> DataFrame:
     )
 
 
-def member_engagement(groups: DataFrame, memberships: DataFrame, events: DataFrame) -> DataFrame:
-    counted = membership_event_counts(memberships, events, groups)
+def member_engagement(groups: DataFrame, memberships: DataFrame, events: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``counted`` is the stored ``membership_event_counts`` of the same tables, if there is one already."""
+    counted = stored_membership_event_counts(memberships, events, groups) if counted is None else counted
     eligible = counted.groupBy("group_id", "user_id").agg(
         (F.max("n_dated") - F.min("k")).cast("long").alias("event_count")
     )
 
     joins = counted.where(F.col("joined_at").isNotNull()).select("group_id", "user_id", "joined_at")
     answers = event_answers(events).where(
-        F.col("group_id").isNotNull() & F.col("start_time").isNotNull() & F.col("user_id").isNotNull()
+        F.col("group_id").isNotNull() & F.col("start_time").isNotNull() & F.col("user_id").isNotNull() & F.col("response").isNotNull()
     )
+    # Only whether an answer is positive is shuffled, not its text.
+    answers = answers.select("group_id", "user_id", "start_time", F.col("response").isin(*POSITIVE_RESPONSES).alias("positive"))
     paired = answers.join(joins, ["group_id", "user_id"], "inner").where(F.col("start_time") > F.col("joined_at"))
     answered = paired.groupBy("group_id", "user_id").agg(
-        F.count("response").alias("response_count"),
-        F.count_if(F.col("response").isin(*POSITIVE_RESPONSES)).alias("positive_response_count"),
+        F.count("*").alias("response_count"),
+        F.count_if("positive").alias("positive_response_count"),
     )
 
     members = eligible.join(answered, ["group_id", "user_id"], "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatherscope.functions import round_half_away, whole_days_between
 from gatherscope.operators.event_features import POSITIVE_RESPONSES, text_length, topic_match_count
 from gatherscope.operators.overlap import membership_edges
-from gatherscope.operators.timeline import dated_event_positions, membership_event_counts
+from gatherscope.operators.timeline import dated_event_positions, stored_membership_event_counts
 from gatherscope.sources.tables import stored
 
 EARLY_EVENT_ROWS = 5
@@ -90,16 +90,18 @@ def group_rsvp_averages(groups: DataFrame, mart_events: DataFrame) -> DataFrame:
 
 
 def early_engagement(
-    groups: DataFrame, memberships: DataFrame, events: DataFrame, responses: DataFrame, rows: int = EARLY_EVENT_ROWS
+    groups: DataFrame, memberships: DataFrame, events: DataFrame, responses: DataFrame, rows: int = EARLY_EVENT_ROWS, counted: DataFrame | None = None
 ) -> DataFrame:
     """Members who answered (and answered positively) within their first ``rows`` event rows after joining.
 
     Each membership row needs at most its next ``rows`` events, found by
     position: a join preceded by ``k`` of the group's events is followed by
     events ``k+1..k+rows``.  These are only listed for members who answered one of them.
+    ``counted`` is the stored ``membership_event_counts`` of the same tables, if there is one already.
     """
     member = ["group_id", "user_id"]
-    counted = stored(membership_event_counts(memberships, events, groups).drop("joined_at"), "memberships")
+    counted = stored_membership_event_counts(memberships, events, groups) if counted is None else counted
+    counted = counted.drop("joined_at")
     spans = counted.where("k < n_dated").groupBy(*member).agg(F.min("k").alias("least"), F.max("k").alias("most"))
     answers = responses.select("event_id", "user_id", "response").join(dated_event_positions(events).drop("start_time"), "event_id")
     answers = answers.join(spans, member).where((F.col("pos") > F.col("least")) & (F.col("pos") <= F.col("most") + rows))

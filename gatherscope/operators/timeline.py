@@ -35,19 +35,24 @@ def event_ordinal(events: DataFrame) -> DataFrame:
     return ranked.select("event_id", F.col("nth_event_of_the_group").cast("long"))
 
 
-def members_at_event(events: DataFrame, memberships: DataFrame) -> DataFrame:
-    """(event_id, group_id, start_time, member_count) for events with an earlier member.
-
-    Only each user's first join per group matters for a distinct count, so
-    memberships are reduced to it before entering the timeline.
-    """
+def stored_first_joins(memberships: DataFrame) -> DataFrame:
+    """(group_id, user_id, t): each member's first join, as a written copy, since running totals read their input several times."""
     first_joins = (
         memberships.where(F.col("group_id").isNotNull() & F.col("joined_at").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("group_id", "user_id")
         .agg(F.min("joined_at").alias("t"))
     )
-    # Running totals read their input several times.
-    first_joins = stored(first_joins, "first-joins").select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.col("user_id").alias("row_id"))
+    return stored(first_joins, "first-joins")
+
+
+def members_at_event(events: DataFrame, memberships: DataFrame, first_joins: DataFrame | None = None) -> DataFrame:
+    """(event_id, group_id, start_time, member_count) for events with an earlier member.
+
+    Only each user's first join per group matters for a distinct count, so
+    memberships are reduced to it before entering the timeline, unless ``first_joins`` already holds these.
+    """
+    first_joins = stored_first_joins(memberships) if first_joins is None else first_joins
+    first_joins = first_joins.select("group_id", "t", F.lit(1).alias("kind"), F.lit(1).alias("w"), F.col("user_id").alias("row_id"))
     starts = events.where(F.col("group_id").isNotNull() & F.col("start_time").isNotNull()).select(
         "group_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), F.col("event_id").alias("row_id")
     )
@@ -93,16 +98,20 @@ def membership_event_counts(memberships: DataFrame, events: DataFrame, groups: D
         F.lit(0).alias("kind"),
         F.lit(1).alias("w"),
         F.lit(None).cast("long").alias("user_id"),
-        F.lit(None).cast("timestamp").alias("joined_at"),
     )
     joins = known.where(F.col("joined_at").isNotNull()).select(
-        "group_id", F.col("joined_at").alias("t"), F.lit(1).alias("kind"), F.lit(0).alias("w"), "user_id", "joined_at"
+        "group_id", F.col("joined_at").alias("t"), F.lit(1).alias("kind"), F.lit(0).alias("w"), "user_id"
     )
     counted = running_total(starts.unionByName(joins), ["group_id"], ["t", "kind", "user_id"], "w", "k")
-    dated_rows = counted.where(F.col("kind") == 1).select("group_id", "user_id", "joined_at", F.col("k").cast("long"))
+    dated_rows = counted.where(F.col("kind") == 1).select("group_id", "user_id", F.col("t").alias("joined_at"), F.col("k").cast("long"))
     undated_rows = known.where(F.col("joined_at").isNull()).select(
         "group_id", "user_id", "joined_at", F.lit(None).cast("long").alias("k")
     )
     rows = dated_rows.unionByName(undated_rows).join(totals, "group_id", "left")
     n = F.coalesce(F.col("n_dated"), F.lit(0)).cast("long")
     return rows.select("group_id", "user_id", "joined_at", F.coalesce(F.col("k"), n).alias("k"), n.alias("n_dated"))
+
+
+def stored_membership_event_counts(memberships: DataFrame, events: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same as a written copy, for steps that read it several times."""
+    return stored(membership_event_counts(memberships, events, groups), "memberships")

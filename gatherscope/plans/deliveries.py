@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from gatherscope.operators.engagement import member_engagement
 from gatherscope.operators.timeline import event_ordinal
 from gatherscope.plans import marts
 from gatherscope.plans.staging import Staged, stage_events_responses
-from gatherscope.sources.tables import append_delivery, included_deliveries, materialize_table
+from gatherscope.sources.tables import append_delivery, included_deliveries, materialize_table, stored
 
 EVENT_MARTS = (
     "mart_events",
@@ -39,15 +40,16 @@ def with_events(s: Staged, events: DataFrame) -> Staged:
     return replace(s, events=events, responses=stage_events_responses(events))
 
 
-def store_event_marts(s: Staged, delivery: str) -> None:
+def store_event_marts(s: Staged, delivery: str, first_joins: DataFrame | None = None) -> None:
     """Build and store the six marts from all events in ``s``, which count as one delivery."""
 
     def store(df: DataFrame, name: str) -> DataFrame:
         return materialize_table(df, name, deliveries=[delivery])
 
-    stored_events = store(marts.build_mart_events(s), "mart_events")
-    store(marts.build_mart_groups(s, stored_events), "mart_groups")
-    engagement = store(marts.build_mart_groups_user_activity(marts.build_engagement(s)), "mart_groups_user_activity")
+    stored_events = store(marts.build_mart_events(s, first_joins=first_joins), "mart_events")
+    counted = marts.count_events_of_memberships(s)
+    store(marts.build_mart_groups(s, stored_events, counted), "mart_groups")
+    engagement = store(marts.build_mart_groups_user_activity(marts.build_engagement(s, counted)), "mart_groups_user_activity")
     store(marts.build_mart_user_activity(engagement), "mart_user_activity")
     store(marts.build_mart_group_activity(engagement), "mart_group_activity")
     store(marts.build_mart_topics(s), "mart_topics")
@@ -71,13 +73,19 @@ class Delivery:
     ``s`` holds all events staged, delivered ones included, and ``delivered`` those that the marts lack.
     """
 
-    def __init__(self, spark: SparkSession, s: Staged, delivered: DataFrame, name: str):
-        self.spark, self.name = spark, name
+    def __init__(self, spark: SparkSession, s: Staged, delivered: DataFrame, name: str, first_joins: DataFrame | None = None):
+        self.spark, self.name, self.first_joins = spark, name, first_joins
         self.new = with_events(s, delivered)
         self.touched = delivered.select(F.col("group_id").alias("touched")).distinct()
         known = _of_groups(s.groups, self.touched)
         self.all = with_events(replace(s, groups=known), _of_groups(s.events, self.touched))
-        self.gained = member_engagement(known, _of_groups(s.memberships, self.touched), delivered).where("user_id is not null")
+        self.known, self.memberships = known, _of_groups(s.memberships, self.touched)
+
+    @cached_property
+    def gained(self) -> DataFrame:
+        """What the delivered events add to the counts of members, without those who gain nothing; two marts read it."""
+        gained = member_engagement(self.known, self.memberships, self.new.events).where("user_id is not null")
+        return stored(gained.where(" or ".join(f"{count} > 0" for count in COUNTS)), "gained-counts")
 
     def replace(self, name: str, df: DataFrame) -> None:
         included = included_deliveries(self.spark, name)
@@ -86,7 +94,7 @@ class Delivery:
     def mart_events(self) -> None:
         """New events are added; earlier ones are only rewritten if a late event changes their ordinals."""
         stored, ordinals = self.spark.table("mart_events"), event_ordinal(self.all.events)
-        rows = marts.build_mart_events(self.new, ordinals)
+        rows = marts.build_mart_events(self.new, ordinals, self.first_joins)
         now = ordinals.withColumnRenamed("nth_event_of_the_group", "now")
         moved = stored.select("event_id", "nth_event_of_the_group").join(now, "event_id").where("now != nth_event_of_the_group")
         if moved.isEmpty():
@@ -127,12 +135,12 @@ class Delivery:
         self.replace("mart_topics", self._with_gains("mart_topics", gained, ["topics"], ("events_count",)))
 
 
-def apply_delivery(spark: SparkSession, s: Staged, delivered: DataFrame, delivery: str) -> None:
+def apply_delivery(spark: SparkSession, s: Staged, delivered: DataFrame, delivery: str, first_joins: DataFrame | None = None) -> None:
     """Add ``delivered`` events to the six stored marts, passing over those that already include the delivery.
 
     ``s`` holds all staged events, delivered ones included.  Marts are updated in the order of ``EVENT_MARTS``, since some read others.
     """
-    arriving = Delivery(spark, s, delivered, delivery)
+    arriving = Delivery(spark, s, delivered, delivery, first_joins)
     for name in EVENT_MARTS:
         if delivery not in included_deliveries(spark, name):
             update: Callable[[], None] = getattr(arriving, name)

@@ -16,7 +16,7 @@ from gatherscope.operators import group_features as gf
 from gatherscope.operators.engagement import member_engagement
 from gatherscope.operators.overlap import MAX_BROADCAST_GROUPS, membership_edges, shared_members
 from gatherscope.operators.running import row_number_within
-from gatherscope.operators.timeline import event_ordinal, members_at_event
+from gatherscope.operators.timeline import event_ordinal, members_at_event, stored_membership_event_counts
 from gatherscope.plans.staging import Staged
 from gatherscope.sources.tables import broadcast_if_small
 
@@ -41,10 +41,11 @@ MART_EVENTS_COLUMNS = [
 ]
 
 
-def build_mart_events(s: Staged, ordinals: DataFrame | None = None) -> DataFrame:
+def build_mart_events(s: Staged, ordinals: DataFrame | None = None, first_joins: DataFrame | None = None) -> DataFrame:
     """One wide row per event (times k*k for a venue delivered k times).
 
     ``ordinals`` (event_id, nth_event_of_the_group) is needed where ``s`` lacks some of the groups' events.
+    ``first_joins`` saves looking for them again where the memberships were used before.
 
     Groups, venues, ordinals and member counts are looked up for the events'
     keys alone.  Texts and the RSVP summary, which the scan computes, follow in
@@ -58,7 +59,7 @@ def build_mart_events(s: Staged, ordinals: DataFrame | None = None) -> DataFrame
         .join(group_dim, "group_id", "left")
         .join(ef.venue_point_lists(s.venues), "venue_id", "left")
         .join(event_ordinal(s.events) if ordinals is None else ordinals, "event_id", "left")
-        .join(members_at_event(s.events, s.memberships).select("event_id", "member_count"), "event_id", "left")
+        .join(members_at_event(s.events, s.memberships, first_joins).select("event_id", "member_count"), "event_id", "left")
     )
     details = s.events.select(
         "event_id",
@@ -107,14 +108,19 @@ EVENT_MEASURES = [
 ]
 
 
-def build_mart_groups(s: Staged, mart_events: DataFrame) -> DataFrame:
+def count_events_of_memberships(s: Staged) -> DataFrame:
+    """What the group mart and member engagement both need, for jobs that build both."""
+    return stored_membership_event_counts(s.memberships, s.events, s.groups)
+
+
+def build_mart_groups(s: Staged, mart_events: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     # The event mart holds the lengths of the texts; its rows of one event are equal in them.
     measured = mart_events.groupBy("event_id", "group_id").agg(
         *[F.any_value(c).alias(c) for c in ("start_time", "name_length", "description_length")]
     )
     metrics = gf.metrics_of_lengths(s.groups, measured)
     members = gf.group_member_count(s.groups, s.users)
-    early = gf.early_engagement(s.groups, s.memberships, s.events, s.responses)
+    early = gf.early_engagement(s.groups, s.memberships, s.events, s.responses, counted=counted)
     topics = gf.group_topic_count(s.groups)
     averages = gf.group_rsvp_averages(s.groups, mart_events)
     matches = gf.group_topic_match(s.groups)
@@ -254,9 +260,12 @@ def build_mart_topics(s: Staged) -> DataFrame:
     """
     topic_groups = s.topics.select("topics", "group_id").distinct()
     per_topic = topic_event_counts(topic_groups, s.events)
+    # Members are brought together first, since they have fewer groups than topics; their topics are then told apart in place.
+    lists = topic_groups.where(F.col("group_id").isNotNull()).groupBy("group_id").agg(F.collect_list(F.struct("topics")).alias("listed"))
+    edges = membership_edges(s.users).repartition("user_id")
     topic_users = (
-        topic_groups.join(membership_edges(s.users), "group_id", "inner")
-        .select("topics", "user_id")
+        edges.join(broadcast_if_small(lists, MAX_BROADCAST_GROUPS), "group_id")
+        .select("user_id", F.inline("listed"))
         .distinct()
         .groupBy("topics")
         .agg(F.count("*").cast("long").alias("users_count"))
@@ -283,5 +292,5 @@ def order_member_history(df: DataFrame) -> DataFrame:
     )
 
 
-def build_engagement(s: Staged) -> DataFrame:
-    return member_engagement(s.groups, s.memberships, s.events)
+def build_engagement(s: Staged, counted: DataFrame | None = None) -> DataFrame:
+    return member_engagement(s.groups, s.memberships, s.events, counted)

@@ -17,7 +17,7 @@ from gatherscope.operators import event_features as ef
 from gatherscope.operators import group_features as gf
 from gatherscope.operators.overlap import most_similar
 from gatherscope.operators.overlap import shared_members as _shared_members
-from gatherscope.operators.timeline import event_ordinal
+from gatherscope.operators.timeline import event_ordinal, stored_first_joins
 from gatherscope.operators.timeline import members_at_event as _members_at_event
 from gatherscope.plans import approximate, attendees, checks, cleaning, deliveries, group_graph, history, learning, marts, pipeline, places, reminders, reports, suggestions, survival, themes
 from gatherscope.plans.staging import Staged, load_staged
@@ -463,6 +463,7 @@ def apply_events_delivery(spark: SparkSession, source_dir: str, since: dt.dateti
     s = _staged(spark, source_dir)
     is_new = F.coalesce(F.col("created_at") >= F.lit(since), F.lit(False))
     delivered = s.events.where(is_new)
-    deliveries.store_event_marts(deliveries.with_events(s, s.events.where(~is_new)), "earlier")
-    deliveries.apply_delivery(spark, s, delivered, f"since-{since:%Y-%m-%d}")
+    first_joins = stored_first_joins(s.memberships)
+    deliveries.store_event_marts(deliveries.with_events(s, s.events.where(~is_new)), "earlier", first_joins)
+    deliveries.apply_delivery(spark, s, delivered, f"since-{since:%Y-%m-%d}", first_joins)
     return deliveries.delivery_report(spark, s.groups, delivered)

@@ -31,14 +31,26 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+@contextmanager
+def _short_times(spark: SparkSession) -> Iterator[None]:
+    """Write times as eight bytes instead of twelve."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def stored(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a fresh folder that all executors share, and return the written copy.
 
     Later steps then start from files instead of recomputing ``df``, also when
     executors are lost.
     """
     path = scratch_path(df.sparkSession, purpose)
-    with shuffles_freed(df.sparkSession):
+    with shuffles_freed(df.sparkSession), _short_times(df.sparkSession):
         df.select("*").write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -84,8 +96,8 @@ def materialize_table(
     qualified = f"{database}.{name}" if database else name
     path = location or table_location(spark, name if not database else f"{database}.db/{name}")
     version = f"{path}/version-{uuid.uuid4().hex[:12]}"
-    with shuffles_freed(spark):
-        df.select("*").write.parquet(f"{version}/{deliveries[-1]}" if deliveries else version)
+    with shuffles_freed(spark), _short_times(spark):
+        df.select("*").write.parquet(f"{version}/{deliveries[-1]}" if deliveries else version, compression="zstd")
     for delivery in deliveries[:-1]:
         files, folder = _files(spark, f"{version}/{delivery}")
         files.mkdirs(folder)
@@ -123,7 +135,8 @@ def append_delivery(df: DataFrame, name: str, delivery: str) -> None:
         return
     version = _current_version(spark, name)
     aside = f"{version.rsplit('/', 1)[0]}/arriving-{uuid.uuid4().hex[:12]}"
-    df.select(*spark.table(name).columns).write.parquet(aside)
+    with shuffles_freed(spark), _short_times(spark):
+        df.select(*spark.table(name).columns).write.parquet(aside, compression="zstd")
     files, source = _files(spark, aside)
     if not files.rename(source, _files(spark, f"{version}/{delivery}")[1]):
         raise OSError(f"could not move {aside} into {name}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatherscope import queries
+from gatherscope.operators import timeline
 from gatherscope.plans import deliveries
 from gatherscope.plans.staging import load_staged
 from gatherscope.sources.tables import included_deliveries, materialize_table, remove_superseded
@@ -32,6 +33,14 @@ def test_delivery_gives_the_marts_of_all_events(spark, source_dir):
     assert included_deliveries(spark, "mart_events") == ["earlier", "since-2024-10-01"]
 
 
+def test_marts_share_what_they_need_of_memberships(spark, sf_small, monkeypatch):
+    made = []
+    monkeypatch.setattr(timeline, "stored", lambda df, purpose, store=timeline.stored: made.append(purpose) or store(df, purpose))
+    queries.apply_events_delivery(spark, sf_small)
+    # Events are counted for the earlier marts, and once each for the groups that got events and for what their members gain.
+    assert sorted(made) == ["first-joins", "memberships", "memberships", "memberships"]
+
+
 def test_late_events_renumber_earlier_ones(spark, sf_small):
     s = load_staged(spark, sf_small)
     queries.apply_events_delivery(spark, sf_small, ALL_AT_ONCE)
