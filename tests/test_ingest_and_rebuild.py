@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatherscope.sources.tables import materialize_table
 from gatherscope import queries
+from gatherscope.operators import timeline
 from gatherscope.plans.marts import MART_TABLES
 from gatherscope.plans.staging import STAGING_TABLES
 from gatherscope.sources.raw import SchemaMismatch
@@ -64,3 +65,10 @@ def test_earlier_version_stays_readable(spark):
     first = materialize_table(spark.range(3).toDF("n"), "versioned_numbers")
     second = materialize_table(spark.range(5).toDF("n"), "versioned_numbers")
     assert (first.count(), second.count(), spark.table("versioned_numbers").count()) == (3, 5, 5)
+
+
+def test_rebuild_prepares_memberships_once(spark, sf_small, monkeypatch):
+    made = []
+    monkeypatch.setattr(timeline, "stored", lambda df, purpose, store=timeline.stored: made.append(purpose) or store(df, purpose))
+    queries.build_all_marts(spark, sf_small)
+    assert sorted(made) == ["first-joins", "memberships"]
